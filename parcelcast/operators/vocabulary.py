@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,22 +53,23 @@ def index_model(
     vocabularies: dict[str, list[str]],
     outputs: dict[str, str],
     handle_invalid: str = "error",
-) -> StringIndexerModel:
-    """A ``StringIndexerModel`` mapping each input column to ``outputs[column]``.
+) -> PipelineModel:
+    """Stock ``StringIndexerModel`` stages mapping each column to ``outputs[column]``.
 
     Policy for null or unseen labels: ``error`` fails the job, ``skip`` drops the
-    row, ``keep`` gives the vocabulary size.
+    row, ``keep`` gives the column's own vocabulary size. One single-column
+    model per input keeps that size per column; a multi-column model would use
+    one size for all.
     """
     if handle_invalid not in POLICIES:
         raise ValueError(f"handle_invalid must be one of {POLICIES}")
-    inputs = list(vocabularies)
-    model = StringIndexerModel.from_arrays_of_labels(
-        [vocabularies[c] for c in inputs],
-        inputCols=inputs,
-        outputCols=[outputs[c] for c in inputs],
-        handleInvalid=handle_invalid,
-    )
-    return model
+    stages = [
+        StringIndexerModel.from_labels(
+            vocabularies[c], inputCol=c, outputCol=outputs[c], handleInvalid=handle_invalid
+        )
+        for c in vocabularies
+    ]
+    return PipelineModel(stages)
 
 
 def category_index(

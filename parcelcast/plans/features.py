@@ -106,7 +106,7 @@ def fit_feature_pipeline(
     categories = {k: v for k, v in recipe.CATEGORY_INDEXES.items() if v in features}
     if categories:
         vocab = vocabulary_lists(derived, list(categories))
-        stages.append(index_model(vocab, categories, handle_invalid))
+        stages.extend(index_model(vocab, categories, handle_invalid).stages)
 
     if recipe.LIVING_AREA_POLY in features:
         stages.append(
@@ -131,5 +131,5 @@ def fitted_statistics(model: PipelineModel) -> dict[str, object]:
         if isinstance(stage, FillValues):
             out["medians"] = stage.fills()
         elif hasattr(stage, "labelsArray"):
-            out["vocabularies"] = dict(zip(stage.getInputCols(), stage.labelsArray))
+            out.setdefault("vocabularies", {})[stage.getInputCol()] = stage.labelsArray[0]
     return out
