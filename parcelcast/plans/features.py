@@ -133,3 +133,66 @@ def fitted_statistics(model: PipelineModel) -> dict[str, object]:
         elif hasattr(stage, "labelsArray"):
             out.setdefault("vocabularies", {})[stage.getInputCol()] = stage.labelsArray[0]
     return out
+
+
+BUILD_FEATURES_COLUMNS = [
+    recipe.KEY, recipe.LABEL, recipe.TOTAL_SF, recipe.PRICE_PER_SF, recipe.QUAL_LIV_AREA,
+    "lot_frontage", "full_bath", "Neighborhood_Index", "HouseStyle_Index", FEATURES,
+]
+
+
+def build_features(spark, tables_dir: str) -> "DataFrame":
+    """Model inputs for every cleaned sale row, with statistics fitted on those rows."""
+    from parcelcast.plans.catalog import read_table
+    from parcelcast.plans.cleaning import clean_sales
+
+    cleaned = clean_sales(read_table(spark, tables_dir, "house_sales"),
+                          recipe.DEFAULT_PROCESS_DATE)
+    model = fit_feature_pipeline(cleaned, recipe.FEATURE_SET_ONE, vector=False)
+    return model.transform(cleaned).select(*BUILD_FEATURES_COLUMNS)
+
+
+def _vocab_sql(column: str) -> str:
+    return (f"SELECT {column} AS label, row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 "
+            f"AS pos FROM derived WHERE {column} IS NOT NULL GROUP BY {column}")
+
+
+BUILD_FEATURES_SQL = f"""
+WITH cleaned AS (
+  SELECT *, CAST(2024 - year_built AS DOUBLE) AS Age FROM house_sales
+  WHERE garage_cars IS NOT NULL AND garage_area IS NOT NULL AND total_bsmt_sf IS NOT NULL
+),
+derived AS (
+  SELECT *, CAST(gr_liv_area AS BIGINT) + total_bsmt_sf + garage_area AS TotalSF,
+         CASE WHEN CAST(gr_liv_area AS BIGINT) + total_bsmt_sf + garage_area = 0 THEN NULL
+              ELSE sale_price / (CAST(gr_liv_area AS BIGINT) + total_bsmt_sf + garage_area) END
+           AS PricePerSF,
+         CAST(overall_qual AS BIGINT) + gr_liv_area AS Qual_LivArea
+  FROM cleaned
+),
+medians AS (
+  SELECT quantile_disc(lot_frontage, 0.5) AS m_lf, quantile_disc(full_bath, 0.5) AS m_fb,
+         quantile_disc(PricePerSF, 0.5) AS m_pp FROM derived
+),
+vn AS ({_vocab_sql('neighborhood')}),
+vh AS ({_vocab_sql('house_style')}),
+filled AS (
+  SELECT d.sale_id, d.sale_price, d.TotalSF, coalesce(d.PricePerSF, m.m_pp) AS PricePerSF,
+         d.Qual_LivArea, coalesce(d.lot_frontage, m.m_lf) AS lot_frontage,
+         coalesce(d.full_bath, m.m_fb) AS full_bath,
+         CAST(coalesce(vn.pos, (SELECT count(*) FROM vn)) AS DOUBLE) AS Neighborhood_Index,
+         CAST(coalesce(vh.pos, (SELECT count(*) FROM vh)) AS DOUBLE) AS HouseStyle_Index,
+         d.overall_qual, d.gr_liv_area, d.garage_cars, d.garage_area, d.total_bsmt_sf,
+         d.year_built, d.year_remod_add, d.lot_area, d.Age, d.fireplaces
+  FROM derived d CROSS JOIN medians m
+  LEFT JOIN vn ON vn.label = d.neighborhood
+  LEFT JOIN vh ON vh.label = d.house_style
+)
+SELECT sale_id, sale_price, TotalSF, PricePerSF, Qual_LivArea, lot_frontage, full_bath,
+       Neighborhood_Index, HouseStyle_Index,
+       [CAST(overall_qual AS DOUBLE), gr_liv_area, garage_cars, garage_area, total_bsmt_sf,
+        year_built, year_remod_add, TotalSF, PricePerSF, Qual_LivArea, gr_liv_area,
+        CAST(gr_liv_area AS DOUBLE) * gr_liv_area, lot_area, full_bath, Age, lot_frontage,
+        fireplaces, Neighborhood_Index, HouseStyle_Index] AS features
+FROM filled
+"""

@@ -38,3 +38,11 @@ CASES = [
 def test_job_matches_sql(spark, small, job, sql):
     digits = 4 if job in (transforms.living_area_linear_fit, transforms.batch_predict) else 6
     assert assert_same_rows(job(spark, small), small, sql, digits=digits) > 0
+
+
+def test_build_features_matches_sql(spark, small):
+    from parcelcast.plans import features
+
+    out = features.build_features(spark, small)
+    assert out.schema["features"].dataType.simpleString() == "array<double>"
+    assert assert_same_rows(out, small, features.BUILD_FEATURES_SQL, digits=6) > 0
