@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelcast.functions.columns import (
     age_at_date,
@@ -23,12 +24,24 @@ from parcelcast.plans.catalog import read_table, shared_dir
 from parcelcast.sources.specs import overwrite_parquet
 
 
-def clean_sales(df: DataFrame, process_date: str | _dt.date) -> DataFrame:
-    """Cleaned rows with ``Age`` appended; a malformed process date raises first."""
+def prepare_sales(df: DataFrame, process_date: str | _dt.date) -> DataFrame:
+    """Names without spaces and ``Age`` appended, before any row is dropped."""
     parse_process_date(process_date)
     named = normalize_column_names(df)
-    aged = age_at_date(named, recipe.YEAR_BUILT, process_date, recipe.AGE)
-    return require_non_null(aged, recipe.REQUIRED_NON_NULL)
+    return age_at_date(named, recipe.YEAR_BUILT, process_date, recipe.AGE)
+
+
+def complete_row() -> Column:
+    """True when the garage and basement fields the cleaning job requires are all present."""
+    cond = F.lit(True)
+    for c in recipe.REQUIRED_NON_NULL:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def clean_sales(df: DataFrame, process_date: str | _dt.date) -> DataFrame:
+    """Cleaned rows with ``Age`` appended; a malformed process date raises first."""
+    return require_non_null(prepare_sales(df, process_date), recipe.REQUIRED_NON_NULL)
 
 
 def preprocess_job(
