@@ -6,8 +6,9 @@ the key and each merge rewrites only the buckets its batch touches:
 1. The batch's buckets select the matching partitions of the table (a
    semi-join that dynamic partition pruning turns into a partition filter).
 2. Table rows and batch rows of those buckets are reduced to the latest row
-   per key by an aggregation (map-side combined, so a hot key stays cheap);
-   winners failing ``keep`` are dropped.
+   per key by an aggregation (map-side combined, so a hot key stays cheap).
+   A winner failing ``keep`` stays stored as a removed marker: readers never
+   see it, and an older version arriving later cannot bring the key back.
 3. The result is written to a staging folder named after the batch, then
    swapped in with dynamic partition overwrite, which replaces exactly the
    rewritten buckets.
@@ -26,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from parcelcast.operators.dedup import latest_per_key
 
 BUCKET = "key_bucket"
+KEPT = "key_kept"
 
 
 def key_bucket_column(key: str, buckets: int) -> Column:
@@ -71,7 +73,8 @@ def merge_latest(
     the batch id) so that a replay finds its own staging output.
     """
     if not _exists(spark, f"{staging_path}/_SUCCESS"):
-        incoming = batch.withColumn(BUCKET, key_bucket_column(key, buckets))
+        incoming = batch.withColumn(BUCKET, key_bucket_column(key, buckets)).withColumn(
+            KEPT, F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True))
         current = read_table_or_none(spark, target_path)
         if current is not None:
             touched = incoming.select(BUCKET).distinct()
@@ -80,8 +83,6 @@ def merge_latest(
         else:
             combined = incoming
         merged = latest_per_key(combined, key, order)
-        if keep is not None:
-            merged = merged.where(keep)
         merged.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -90,5 +91,5 @@ def merge_latest(
 
 
 def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(target_path).drop(BUCKET)
+    """The kept rows of the merged table, without bookkeeping columns."""
+    return spark.read.parquet(target_path).where(F.col(KEPT)).drop(BUCKET, KEPT)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from parcelcast.operators.quality import require_columns
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+NULL_MARKER = "\u0000"
 
 # Options used on both sides of a round trip.
 CSV_OPTIONS = {
@@ -51,6 +52,10 @@ def read_csv(
     missing ``required`` column raises ``ValueError`` naming it.
     """
     opts = {**CSV_OPTIONS, **(options or {})}
+    # An unquoted empty field is null and a quoted "" is the empty string. The
+    # parser reports the first as the null marker and the second as
+    # ``emptyValue``; a marker that never occurs in data keeps the two apart.
+    opts["nullValue"] = NULL_MARKER
     opts["emptyValue"] = ""
     reader = spark.read.options(**opts)
     if schema is not None:
