@@ -45,3 +45,10 @@ def test_schema_check_and_profile(spark, small):
     assert prof["sale_id"]["data_type"] == "bigint"
     assert prof["remarks"]["min_value"] is None
     assert prof["neighborhood"]["distinct_values"] > 28
+
+
+def test_build_features_on_odd_tables(spark, odd):
+    from parcelcast.plans import features
+
+    out = features.build_features(spark, odd)
+    assert assert_same_rows(out, odd, features.BUILD_FEATURES_SQL) > 0

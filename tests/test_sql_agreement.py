@@ -2,7 +2,7 @@
 
 import pytest
 
-from parcelcast.plans import history, reports, transforms
+from parcelcast.plans import history, reports, sales, transforms
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -40,6 +40,21 @@ def test_job_matches_sql(spark, small, job, sql):
     assert assert_same_rows(job(spark, small), small, sql, digits=digits) > 0
 
 
+SALES_CASES = [
+    (sales.latest_sale_version, sales.LATEST_SALE_VERSION_SQL),
+    (sales.drop_exact_duplicates, sales.DROP_EXACT_DUPLICATES_SQL),
+    (sales.quarantine_invalid_sales, sales.QUARANTINE_INVALID_SALES_SQL),
+    (sales.canonical_neighborhood_labels, sales.CANONICAL_NEIGHBORHOOD_LABELS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES + SALES_CASES,
+                         ids=[c[0].__name__ for c in CASES + SALES_CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd, job, sql):
+    digits = 4 if job in (transforms.living_area_linear_fit, transforms.batch_predict) else 6
+    assert_same_rows(job(spark, odd), odd, sql, digits=digits)
+
+
 def test_build_features_matches_sql(spark, small):
     from parcelcast.plans import features
 
