@@ -93,10 +93,12 @@ def lower_quantiles(
         per_range.withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(p))))
         .withColumn("cum", F.sum("rc").over(upto))
         .where((F.col("cum") - F.col("rc") < F.col("k")) & (F.col("cum") >= F.col("k")))
-        .select(*keys, "range", "n", "k", (F.col("cum") - F.col("rc")).alias("before"))
+        .select(*keys, "range", "k", (F.col("cum") - F.col("rc")).alias("before"))
     )
+    # Both branches read ``ranged`` with the same columns, so Spark plans one
+    # value-count shuffle and one cut-point aggregation and reuses them.
     within = _null_safe_join(
-        ranged.select(*keys, "range", "value", "c"), target, [*keys, "range"]
+        ranged.select(*keys, "range", "value", "c", "n"), target, [*keys, "range"]
     )
     in_order = Window.partitionBy(*keys).orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
