@@ -115,16 +115,13 @@ def canonical_label(col: Column | str) -> Column:
     """Canonical spelling of a label: NFC, trimmed, inner white space collapsed, lower case.
 
     Labels that differ only in case, outer white space or Unicode composition
-    map to one value, and applying the function twice changes nothing. The NFC
-    step runs in an Arrow-batched UDF, so apply this to distinct labels (see
+    map to one value, and applying the function twice changes nothing. It runs
+    in an Arrow-batched UDF, so apply it to distinct labels (see
     ``operators.labels``) rather than to every row of a large table.
     """
-    from parcelcast.functions.text import nfc
+    from parcelcast.functions.text import canonical_udf
 
-    c = F.col(col) if isinstance(col, str) else col
-    # Spark's trim only strips spaces; white space also covers tabs and line breaks.
-    collapsed = F.regexp_replace(nfc(c), r"\s+", " ")
-    return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+    return canonical_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def session_time_zone(spark: SparkSession) -> str:

@@ -15,7 +15,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table, spread over the session's cores if the files give fewer splits.
+
+    A large table arrives in many splits and is returned as read. A table
+    stored as a single Parquet row group would otherwise be processed by one
+    task from scan to first shuffle; a round-robin repartition (deterministic,
+    as Spark sorts before it) lets every core share that work.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -344,7 +344,7 @@ EVALUATE_SCHEMA = T.StructType([
 
 def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of a stand-in prediction (100 dollars per square foot) on current sale versions."""
-    current = latest_sale(_sales(spark, tables_dir)).select(
+    current = latest_sale(_sales(spark, tables_dir), [recipe.LABEL, "gr_liv_area"]).select(
         recipe.LABEL, (F.col("gr_liv_area") * 100.0).alias("prediction"))
     n, rmse = rmse_row(current, recipe.LABEL, "prediction")
     return spark.createDataFrame([(n, rmse)], EVALUATE_SCHEMA)

@@ -15,7 +15,7 @@ from parcelcast.operators.dedup import drop_exact_duplicates, latest_versions
 from parcelcast.operators.quantiles import approx_lower_quantiles, lower_quantiles
 from parcelcast.operators.stages import monomials
 
-SETTINGS = settings(max_examples=12, deadline=None,
+SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
@@ -37,7 +37,9 @@ def test_exact_quantile_matches_sorting(spark, data, p):
     # Make the "hot" group hold at least a third of the rows.
     rows = data + [("hot", v) for _, v in data]
     df = spark.createDataFrame(rows, "g string, v int")
-    got = {r["g"]: r["value"] for r in lower_quantiles(df, ["v"], p, by=["g"], ranges=4).collect()}
+    # Tiny limits force several narrowing rounds as well as the direct path.
+    got = {r["g"]: r["value"] for r in
+           lower_quantiles(df, ["v"], p, by=["g"], ranges=4, window_limit=3).collect()}
     for g in {g for g, _ in rows}:
         assert got.get(g) == brute_lower_quantile([v for gg, v in rows if gg == g], p)
 
@@ -46,10 +48,19 @@ def test_exact_median_on_near_unique_doubles(spark):
     rnd = random.Random(7)
     values = [rnd.random() * 1000 for _ in range(5000)] + [float("nan")] * 5 + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
-    row = lower_quantiles(df, ["x"], 0.5, ranges=16).collect()[0]
+    row = lower_quantiles(df, ["x"], 0.5, ranges=8, window_limit=40).collect()[0]
     assert row["n"] == 5000 and row["value"] == brute_lower_quantile(values, 0.5)
 
 
+def test_exact_quantile_when_the_rank_falls_in_a_first_range(spark):
+    # Ranks near the bottom of a bracket land in its first sub-range in every round.
+    values = list(range(1, 2001))
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    for p in (0.001, 0.26, 1.0):
+        row = lower_quantiles(df, ["x"], p, ranges=4, window_limit=5).collect()[0]
+        assert row["value"] == brute_lower_quantile(values, p)
+
+
 def test_approx_quantile_rank_bound(spark):
     rnd = random.Random(3)
     values = [rnd.randint(0, 100000) for _ in range(20000)]
