@@ -128,3 +128,57 @@ FROM ({DISTINCT_RUNS_SQL}) AS d
 WHERE status = 'FINISHED' AND rmse IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def run_durations(df: DataFrame) -> DataFrame:
+    """Per regressor and status: runs, and exact lower median and 90th percentile duration.
+
+    Durations are ``ended_at - started_at`` in seconds over runs that have
+    ended; running runs count in ``runs`` only.
+    """
+    from parcelcast.operators.quantiles import lower_quantiles
+
+    timed = df.withColumn("model", regressor_name()).withColumn(
+        "seconds", (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6)
+    keys = ["model", "status"]
+    counts = timed.groupBy(*keys).agg(F.countDistinct("run_id").alias("runs"))
+    ended = timed.where(F.col("seconds").isNotNull())
+    p50 = lower_quantiles(ended, ["seconds"], 0.5, by=keys).select(
+        *keys, F.col("value").alias("median_seconds"))
+    p90 = lower_quantiles(ended, ["seconds"], 0.9, by=keys).select(
+        *keys, F.col("value").alias("p90_seconds"))
+    on = [counts[k].eqNullSafe(p50[k]) for k in keys]
+    joined = counts.join(p50, on, "left").select(*[counts[k] for k in keys], "runs",
+                                                 "median_seconds")
+    on90 = [joined[k].eqNullSafe(p90[k]) for k in keys]
+    return joined.join(p90, on90, "left").select(*[joined[k] for k in keys], "runs",
+                                                 "median_seconds", "p90_seconds")
+
+
+def run_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long runs of each regressor take, by status, to size cluster time per run."""
+    return run_durations(runs(spark, tables_dir))
+
+
+RUN_DURATION_REPORT_SQL = f"""
+WITH d AS (
+  SELECT {REGRESSOR_SQL} AS model, status, run_id,
+         (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds
+  FROM ({DISTINCT_RUNS_SQL}) AS r
+),
+ranked AS (
+  SELECT model, status, seconds,
+         row_number() OVER (PARTITION BY model, status ORDER BY seconds) AS rn,
+         count(*) OVER (PARTITION BY model, status) AS n
+  FROM d WHERE seconds IS NOT NULL
+),
+q AS (
+  SELECT model, status,
+         min(seconds) FILTER (WHERE rn = greatest(1, ceil(0.5 * n))) AS median_seconds,
+         min(seconds) FILTER (WHERE rn = greatest(1, ceil(0.9 * n))) AS p90_seconds
+  FROM ranked GROUP BY model, status
+),
+c AS (SELECT model, status, count(DISTINCT run_id) AS runs FROM d GROUP BY model, status)
+SELECT c.model, c.status, c.runs, q.median_seconds, q.p90_seconds
+FROM c LEFT JOIN q ON c.model IS NOT DISTINCT FROM q.model AND c.status = q.status
+"""

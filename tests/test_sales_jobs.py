@@ -52,3 +52,8 @@ def test_build_features_on_odd_tables(spark, odd):
 
     out = features.build_features(spark, odd)
     assert assert_same_rows(out, odd, features.BUILD_FEATURES_SQL) > 0
+
+
+def test_profile_matches_sql(spark, small):
+    out = sales.data_quality_profile(spark, small)
+    assert assert_same_rows(out, small, sales.DATA_QUALITY_PROFILE_SQL) == 23

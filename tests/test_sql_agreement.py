@@ -31,6 +31,8 @@ CASES = [
     (history.best_run_per_experiment, history.BEST_RUN_PER_EXPERIMENT_SQL),
     (history.run_history_summary, history.RUN_HISTORY_SUMMARY_SQL),
     (history.feature_set_comparison, history.FEATURE_SET_COMPARISON_SQL),
+    (history.run_duration_report, history.RUN_DURATION_REPORT_SQL),
+    (reports.price_per_sf_trend, reports.PRICE_PER_SF_TREND_SQL),
 ]
 
 
