@@ -22,9 +22,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parcelcast.operators.dedup import latest_per_key
+from parcelcast.sources.paths import path_exists, read_parquet_or_none, remove_own_folder
 
 BUCKET = "key_bucket"
 KEPT = "key_kept"
@@ -34,29 +34,6 @@ def key_bucket_column(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created (its own staging output)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(conf).delete(target, True)
-
-
 def merge_latest(
     spark: SparkSession,
     target_path: str,
@@ -72,10 +49,10 @@ def merge_latest(
     ``staging_path`` must be unique per batch (for a stream, derive it from
     the batch id) so that a replay finds its own staging output.
     """
-    if not _exists(spark, f"{staging_path}/_SUCCESS"):
+    if not path_exists(spark, f"{staging_path}/_SUCCESS"):
         incoming = batch.withColumn(BUCKET, key_bucket_column(key, buckets)).withColumn(
             KEPT, F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True))
-        current = read_table_or_none(spark, target_path)
+        current = read_parquet_or_none(spark, target_path)
         if current is not None:
             touched = incoming.select(BUCKET).distinct()
             current = current.join(touched, BUCKET, "left_semi")
@@ -87,7 +64,7 @@ def merge_latest(
     staged = spark.read.parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target_path))
-    _remove(spark, staging_path)
+    remove_own_folder(spark, staging_path)
 
 
 def read_merged(spark: SparkSession, target_path: str) -> DataFrame:

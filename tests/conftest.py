@@ -59,7 +59,7 @@ def tiny() -> str:
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    """The scale the reference SQL comparisons run at."""
+    """The scale the SQL comparisons run at."""
     return os.path.join(data_root(), "sf0.01")
 
 

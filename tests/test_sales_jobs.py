@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from parcelcast.plans import sales
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 
 def test_latest_sale_version_matches_sql(spark, small):

@@ -1,9 +1,9 @@
-"""Each job with an exact answer agrees with its reference SQL run in DuckDB."""
+"""Each job with an exact answer agrees with the SQL that states its result, run in DuckDB."""
 
 import pytest
 
 from parcelcast.plans import history, reports, sales, transforms
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     (transforms.age_at_date, transforms.AGE_AT_DATE_SQL),
