@@ -8,8 +8,6 @@ collapses before the shuffle instead of landing whole in one task (which a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +51,3 @@ def latest_versions(
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Current version of each key with the input's columns only."""
     return latest_versions(df, key, order, None, None)
-
-
-def distinct_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.dropDuplicates(list(columns))

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelcast.functions.hashing import key_bucket
 from parcelcast.operators.evaluate import rmse_row
+from parcelcast.operators.split import with_bucket
 from parcelcast.plans import recipe
 from parcelcast.plans.catalog import read_table
 from parcelcast.plans.cleaning import clean_sales
@@ -108,8 +108,7 @@ def model_table(
     fit_on = narrow if fit_rows is None else fit_rows.select(*cols)
     pipeline = fit_feature_pipeline(fit_on, features)
     table = (
-        spread(pipeline.transform(narrow), recipe.KEY)
-        .withColumn("bucket", key_bucket(recipe.KEY, recipe.SPLIT_SEED))
+        with_bucket(spread(pipeline.transform(narrow), recipe.KEY), recipe.KEY, recipe.SPLIT_SEED)
         .select(recipe.KEY, recipe.LABEL, "bucket", FEATURES_VECTOR, *keep)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -7,8 +7,6 @@ results as plain SQL over the raw tables, for the test suite to compare.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -456,11 +454,3 @@ m AS (SELECT avg(sale_price) AS mean_price, count(*) AS n_train FROM rows WHERE
 SELECT mean_price, n_train, count(*) AS n_test, sqrt(avg(power(sale_price - mean_price, 2))) AS rmse
 FROM rows, m WHERE bucket >= 8000 GROUP BY mean_price, n_train
 """
-
-
-def rank_bounds_hold(values_sorted_n: int, below: int, at_or_below: int,
-                     relative_error: float) -> bool:
-    """The rank guarantee of an approximate median, for tests and monitoring."""
-    half = math.ceil(values_sorted_n / 2)
-    slack = relative_error * values_sorted_n
-    return below <= half + slack and at_or_below >= half - slack

@@ -16,7 +16,7 @@ from parcelcast.operators.quantiles import lower_medians, median_fill_values
 from parcelcast.operators.stages import ArrayAssembler, FillValues
 from parcelcast.operators.vocabulary import category_index, category_vocabulary, vocabulary_lists
 from parcelcast.plans.cleaning import clean_sales
-from parcelcast.plans.features import fit_feature_pipeline
+from parcelcast.plans.features import fit_feature_pipeline, fitted_statistics
 from parcelcast.sources.specs import read_sources
 
 HOUSES = T.StructType([
@@ -65,6 +65,9 @@ def test_hand_worked_features(spark):
         assert r["features"] == [float(total), ppsf, float(qual), float(frontage), nb, age]
     types = dict(model.transform(cleaned).dtypes)
     assert types["TotalSF"] == "bigint" and types["lot_frontage"] == "int"
+    stats = fitted_statistics(model)
+    assert stats["medians"] == {"lot_frontage": 70, "PricePerSF": 100.0}
+    assert stats["vocabularies"] == {"neighborhood": ["C", "A", "B", "D"]}
 
 
 def test_process_date_must_be_well_formed():

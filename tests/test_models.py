@@ -133,3 +133,21 @@ def test_residuals_add_up_to_the_holdout(spark, tiny):
     assert sum(r["n_test"] for r in rows) == no_leak["n_test"]
     total = sum(r["rmse"] ** 2 * r["n_test"] for r in rows) / no_leak["n_test"]
     assert total ** 0.5 == pytest.approx(no_leak["rmse"], rel=1e-6)
+
+
+def test_indexes_reach_the_trees_as_ordered_numbers(spark, tiny):
+    mt = training.model_table(training.cleaned_sales(spark, tiny), recipe.FEATURE_SET_ONE)
+    try:
+        meta = mt.table.schema[training.FEATURES_VECTOR].metadata
+        # No nominal attributes: trees split the index slots as thresholds.
+        assert "nominal" not in str(meta)
+        tree = training.make_regressor("DecisionTreeRegressor").fit(mt.train())
+        assert "in {" not in tree.toDebugString
+    finally:
+        mt.release()
+
+
+def test_fixed_seed_repeats_tree_results(spark, tiny):
+    first = training.train_evaluate_random_forest(spark, tiny).collect()[0]["rmse"]
+    second = training.train_evaluate_random_forest(spark, tiny).collect()[0]["rmse"]
+    assert first == second
