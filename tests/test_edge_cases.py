@@ -29,8 +29,9 @@ HOUSES = T.StructType([
     ]
 ])
 
-# Eight houses: a zero divisor, a house built after the process year, tied
-# labels, an even-count median, and three rows the cleaning filter drops.
+# Eight houses made up for this test: a zero divisor, a house built after the
+# process year, tied labels, an even-count median, and three rows the cleaning
+# filter drops.
 HOUSE_ROWS = [
     (1, 2000, 1000, 500, 500, 2, 5, 60, "B", 200000),
     (2, 1990, 1500, 700, 300, 1, 7, 80, "A", 300000),

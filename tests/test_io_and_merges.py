@@ -13,8 +13,8 @@ from parcelcast.sources.specs import read_sources, write_sinks
 
 UTC = dt.timezone.utc
 
-# Invented delivery rows with awkward text: tabs, quotes, commas, accents,
-# outer spaces, an empty string and a null.
+# Delivery rows made up for this test, with awkward text: tabs, quotes, commas,
+# accents, outer spaces, an empty string and a null.
 TEXT_ROWS = [
     (1, "0012345678", "  Côte Verte\t", 'said "hi", then left', dt.datetime(2024, 1, 2, 3, 4, 5, 123456, UTC)),
     (2, "0000000001", "Millbrook", "", dt.datetime(2023, 12, 31, 23, 59, 59, 1, UTC)),

@@ -101,7 +101,7 @@ def test_key_bucket_matches_md5_and_ignores_layout(spark):
 
 
 def test_latest_version_with_a_hot_key(spark):
-    # One key carries most rows, with repeated and tied versions.
+    # Rows made up for this test: one key carries most rows, with repeated and tied versions.
     rows = [(1, t, f"v{t}") for t in range(200)] + [(1, 199, "v199")] * 50 + [(2, 5, "x"), (3, None, "n")]
     df = spark.createDataFrame(rows, "k int, t int, payload string")
     got = {r["k"]: r for r in latest_versions(df, "k", "t").collect()}
