@@ -14,21 +14,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table, spread over the session's cores if the files give fewer splits.
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, spread over the session's cores if the files give fewer splits.
 
     A large table arrives in many splits and is returned as read. A table
     stored as a single Parquet row group would otherwise be processed by one
     task from scan to first shuffle; a round-robin repartition (deterministic,
-    as Spark sorts before it) lets every core share that work.
+    as Spark sorts before it) lets every core share that work. Counting the
+    splits of a plain scan only lists files; it runs no job.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of a tables folder (see ``read_parquet``)."""
+    return read_parquet(spark, table_path(tables_dir, name))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 

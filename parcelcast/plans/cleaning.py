@@ -20,7 +20,7 @@ from parcelcast.functions.columns import (
     require_non_null,
 )
 from parcelcast.plans import recipe
-from parcelcast.plans.catalog import read_table, shared_dir
+from parcelcast.plans.catalog import read_parquet, read_table, shared_dir
 from parcelcast.sources.specs import overwrite_parquet
 
 
@@ -54,7 +54,7 @@ def preprocess_job(
     """
     cleaned = clean_sales(raw, process_date)
     overwrite_parquet(cleaned, cleaned_path)
-    return spark.read.parquet(cleaned_path)
+    return read_parquet(spark, cleaned_path)
 
 
 def environment_root(spark: SparkSession, tables_dir: str) -> str:

@@ -8,9 +8,10 @@ otherwise, and a fixed seed so tree results repeat on one layout:
 * RandomForestRegressor: 20 bootstrapped depth-5 trees, a third of the slots per split.
 * GBTRegressor: 20 depth-5 rounds, step 0.1, squared loss, no subsampling.
 
-The model table is narrowed to key, label, bucket and feature vector, spread
-over the session's parallelism when the scan produced fewer partitions, and
-persisted once, because every estimator makes several passes over it.
+The model table is narrowed to key, label, bucket and feature vector and
+persisted once, because every estimator makes several passes over it. It keeps
+the partitioning of its input, which the readers spread over the session's
+cores when the files give fewer splits.
 """
 
 from __future__ import annotations
@@ -62,19 +63,6 @@ def make_regressor(name: str, seed: int = recipe.SPLIT_SEED, **params):
     raise ValueError(f"unknown regressor {name!r}; expected one of {recipe.REGRESSORS}")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by ``key`` when the input has fewer partitions than cores.
-
-    Large inputs already arrive in many partitions and pass through unchanged;
-    a small single-file input would otherwise train on one core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 @dataclass
 class ModelTable:
     """The persisted model table and the feature pipeline that produced it."""
@@ -108,7 +96,7 @@ def model_table(
     fit_on = narrow if fit_rows is None else fit_rows.select(*cols)
     pipeline = fit_feature_pipeline(fit_on, features)
     table = (
-        with_bucket(spread(pipeline.transform(narrow), recipe.KEY), recipe.KEY, recipe.SPLIT_SEED)
+        with_bucket(pipeline.transform(narrow), recipe.KEY, recipe.SPLIT_SEED)
         .select(recipe.KEY, recipe.LABEL, "bucket", FEATURES_VECTOR, *keep)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
