@@ -14,19 +14,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs with fewer splits than this (and than the session's cores) are spread.
+FEW_SPLITS = 64
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, spread over the session's cores if the files give fewer splits.
+    """Read a Parquet table, spreading it over the cores when its files give very few splits.
 
-    A large table arrives in many splits and is returned as read. A table
-    stored as a single Parquet row group would otherwise be processed by one
-    task from scan to first shuffle; a round-robin repartition (deterministic,
-    as Spark sorts before it) lets every core share that work. Counting the
-    splits of a plain scan only lists files; it runs no job.
+    A table stored as one or a few Parquet row groups would otherwise be
+    processed by one or a few tasks from scan to first shuffle; a round-robin
+    repartition (deterministic, as Spark sorts before it) lets every core share
+    that work. A table with many splits is returned as read, so a large input
+    on a large cluster is never shuffled just to widen it. Counting the splits
+    of a plain scan only lists files; it runs no job.
     """
     df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, FEW_SPLITS):
+        df = df.repartition(min(cores, FEW_SPLITS))
     return df
 
 

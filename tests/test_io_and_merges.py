@@ -126,3 +126,14 @@ def test_task_entry_validates_before_reading(spark, scratch_dir):
     assert refresh.validate_task_parameters({**base, "tracking": "yes"})["tracking"] is True
     with pytest.raises(RuntimeError, match="DataPreProcessing"):
         refresh.run_task(spark, "/nonexistent/house_sales.parquet", scratch_dir, base)
+
+
+def test_single_file_tables_are_spread_and_keep_their_rows(spark, scratch_dir):
+    from parcelcast.plans.catalog import FEW_SPLITS, read_parquet
+
+    path = os.path.join(scratch_dir, "one_file")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    df = read_parquet(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    assert df.rdd.getNumPartitions() == min(cores, FEW_SPLITS)
+    assert df.count() == 1000 and df.agg(F.sum("id")).collect()[0][0] == 999 * 1000 // 2
