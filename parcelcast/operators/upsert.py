@@ -3,8 +3,8 @@
 Plain Parquet has no MERGE, so the table is partitioned by a hash bucket of
 the key and each merge rewrites only the buckets its batch touches:
 
-1. The batch's buckets select the matching partitions of the table (a
-   semi-join that dynamic partition pruning turns into a partition filter).
+1. The batch's bucket numbers (at most ``buckets`` values) select the
+   matching partitions of the table as a static partition filter.
 2. Table rows and batch rows of those buckets are reduced to the latest row
    per key by an aggregation (map-side combined, so a hot key stays cheap).
    A winner failing ``keep`` stays stored as a removed marker: readers never
@@ -20,6 +20,7 @@ recomputing from a half-swapped table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,15 @@ def key_bucket_column(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The bucket numbers present in ``df``: at most ``buckets`` values reach the driver.
+
+    Filtering the stored table on them is a static partition filter, so a
+    merge reads only the partitions it rewrites.
+    """
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
 def merge_latest(
     spark: SparkSession,
     target_path: str,
@@ -51,16 +61,18 @@ def merge_latest(
     """
     if not path_exists(spark, f"{staging_path}/_SUCCESS"):
         incoming = batch.withColumn(BUCKET, key_bucket_column(key, buckets)).withColumn(
-            KEPT, F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True))
-        current = read_parquet_or_none(spark, target_path)
-        if current is not None:
-            touched = incoming.select(BUCKET).distinct()
-            current = current.join(touched, BUCKET, "left_semi")
-            combined = current.unionByName(incoming.select(*current.columns))
-        else:
-            combined = incoming
-        merged = latest_per_key(combined, key, order)
-        merged.write.mode("overwrite").parquet(staging_path)
+            KEPT, F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current = read_parquet_or_none(spark, target_path)
+            if current is not None:
+                current = current.where(F.col(BUCKET).isin(touched_buckets(incoming)))
+                combined = current.unionByName(incoming.select(*current.columns))
+            else:
+                combined = incoming
+            latest_per_key(combined, key, order).write.mode("overwrite").parquet(staging_path)
+        finally:
+            incoming.unpersist()
     staged = spark.read.parquet(staging_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target_path))
