@@ -57,7 +57,9 @@ def merge_latest(
     """Merge ``batch`` into the table at ``target_path`` by ``key``; latest ``order`` wins.
 
     ``staging_path`` must be unique per batch (for a stream, derive it from
-    the batch id) so that a replay finds its own staging output.
+    the batch id) so that a replay finds its own staging output. ``buckets``
+    is part of the table's layout: every merge into one table must use the
+    same value, chosen so a bucket stays a comfortable size for one task.
     """
     if not path_exists(spark, f"{staging_path}/_SUCCESS"):
         incoming = batch.withColumn(BUCKET, key_bucket_column(key, buckets)).withColumn(
