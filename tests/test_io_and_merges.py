@@ -137,3 +137,26 @@ def test_single_file_tables_are_spread_and_keep_their_rows(spark, scratch_dir):
     cores = spark.sparkContext.defaultParallelism
     assert df.rdd.getNumPartitions() == min(cores, FEW_SPLITS)
     assert df.count() == 1000 and df.agg(F.sum("id")).collect()[0][0] == 999 * 1000 // 2
+
+
+def test_task_entry_with_tracking_records_the_run_and_saves_the_pipeline(spark, tiny, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    from parcelcast.plans.tracking import results_table
+
+    root = os.path.join(scratch_dir, "root")
+    raw = f"{tiny}/house_sales.parquet"
+    params = {"environment": "prod", "process_date": "2024-09-15",
+              "model_name": "DecisionTreeRegressor", "feature_set": "feature_set_one",
+              "tracking": "Yes", "experiment": "nightly"}
+    clean = refresh.run_task(spark, raw, root, {**params, "task": "DataPreProcessing"}).collect()[0]
+    model = refresh.run_task(spark, raw, root, {**params, "task": "Model"}).collect()[0]
+    assert clean["rmse"] is None and clean["rows"] > model["rows"] > 0
+    records = spark.read.parquet(results_table(root, "prod")).collect()
+    assert len(records) == 1 and records[0]["experiment"] == "nightly"
+    assert records[0]["run_name"] == "DecisionTreeRegressor"
+    assert any(p["name"] == "maxDepth" and p["value"] == "5" for p in records[0]["params"])
+    saved = PipelineModel.load(os.path.join(root, "prod", "tracking", "models", records[0]["run_id"]))
+    scored = saved.transform(spark.read.parquet(os.path.join(root, "prod", "cleaned", "house_sales")))
+    assert scored.where(F.col("prediction").isNull()).count() == 0
+    assert not os.path.exists(os.path.join(root, "dev"))
