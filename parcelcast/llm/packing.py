@@ -7,6 +7,7 @@ sequence holds related documents and only its range's last one needs padding.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ RANGE_BYTES = 32 << 20
 MAX_RANGES = 20_000
 #: Dimensions that document vectors are projected to, and bits of each.
 DIMENSIONS, BITS = 3, 10
-#: Distinct words whose tokens a task remembers.
-MEMORY = 400_000
+#: How the vocabulary's tokenizer splits text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = [
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -98,58 +99,22 @@ def _curve(borders: np.ndarray):
     return place
 
 
-def _after_blank(data: np.ndarray) -> np.ndarray:
-    """Whether white space may stand before each byte: ASCII blanks, or a character from blocks that hold others."""
-    after = np.zeros(len(data), dtype=bool)
-    after[1:] = (data[:-1] == 32) | ((data[:-1] >= 9) & (data[:-1] <= 13)) | ((data[:-1] >= 28) & (data[:-1] <= 31))
-    after[2:] |= data[:-2] == 0xC2
-    after[3:] |= (data[:-3] >= 0xE1) & (data[:-3] <= 0xE3)
-    return after
-
-
 class Encoder:
-    """Token ids of whole batches, with the tokens of words seen before remembered.
-
-    No token of a byte-level tokenizer holds a blank after another character, so
-    a text's tokens are those of its pieces, cut before each blank that follows
-    a visible character. Equal pieces are found by hash and encoded once.
-    """
+    """Byte-level token ids by the ranks of a vocabulary file (a base64 token and its id on each line)."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, np.ndarray] = {}
-
-    def encode(self, part: texts.Slice) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of a slice, each text followed by id 0; and their number for each text."""
-        data, n = part.data, len(part.bounds) - 1
-        cut = (data == 32) & ~_after_blank(data)
-        cut[part.bounds[:-1][part.bounds[:-1] < part.bounds[1:]]] = True
-        start = np.flatnonzero(cut)
-        end = np.append(start[1:], len(data)).astype(np.int64)
-        row = np.searchsorted(part.bounds, start, side="right") - 1
-        keys, first, where = np.unique(texts.span_hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys.tolist()) if key not in self.known]
-        if new:
-            pieces = [data[start[first[i]] : end[first[i]]].tobytes().decode() for i in new]
-            for i, coded in zip(new, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-                self.known[int(keys[i])] = np.array(coded.ids, dtype=np.uint32)
-        coded = [self.known[key] for key in keys.tolist()]
-        sizes = np.array([len(x) for x in coded], dtype=np.int64)
-        pool = np.concatenate(coded) if coded else np.zeros(0, np.uint32)
-        at = np.cumsum(sizes) - sizes
-        lengths = sizes[where]
-        per_text = np.bincount(row, weights=lengths, minlength=n).astype(np.int64) + 1
-        ends = np.cumsum(per_text)
-        ids = np.zeros(int(ends[-1]) if n else 0, dtype=np.uint32)
-        begin = np.cumsum(lengths) - lengths
-        step = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
-        ids[np.repeat(begin + row, lengths) + step] = pool[np.repeat(at[where], lengths) + step]
-        return ids, per_text
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, each text followed by id 0; and their number for each text."""
+        end, coded = np.zeros(1, dtype=np.uint32), []
+        for text in batch:
+            coded += [self.encoding.encode_to_numpy(text, disallowed_special=()), end]
+        return np.concatenate(coded), np.array([len(ids) + 1 for ids in coded[::2]], dtype=np.int64)
 
 
 def _packed(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -157,8 +122,9 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator
     encoder, filled = Encoder(path), 0
     for batch in batches:
         documents, ranges = batch.column(0), batch.column(2)
-        for part in texts.slices(batch.column(1)):
-            ids, per_text = encoder.encode(part)
+        whole = batch.column(1).fill_null("")
+        for part in texts.slices(whole):
+            ids, per_text = encoder.encode(whole[part.first : part.first + len(part.bounds) - 1].to_pylist())
             begin = np.cumsum(per_text) - per_text
             cuts = np.arange(-(filled % size) % size, len(ids), size)
             start = np.union1d(begin, cuts)
@@ -184,8 +150,8 @@ def pack_documents(
 ) -> DataFrame:
     """Encode all texts and pack them into sequences of ``size`` tokens, similar documents together.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file that all executors
-    can read. A text's ids are followed by id 0. Documents are cut wherever a
+    ``tokenizer`` is the path of a rank file for a byte-level tokenizer that all
+    executors can read. A text's ids are followed by id 0. Documents are cut wherever a
     sequence is full; no id is lost or repeated. Returns one row per piece:
     ``document`` (the input row, or its columns ``keep``), ``start`` (ids of the
     document before the piece), ``length``, ``ids`` (little-endian 32-bit),

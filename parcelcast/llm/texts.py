@@ -158,3 +158,12 @@ def shingles(found: Words, n_rows: int, size: int) -> tuple[np.ndarray, np.ndarr
         rows = np.concatenate([rows, short])
         hashes = np.concatenate([hashes, mixed(extra + np.uint64(size))])
     return rows, hashes
+
+
+def distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value once per row, ordered by row and value."""
+    order = np.lexsort((values, rows))
+    rows, values = rows[order], values[order]
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
+    return rows[new], values[new]
