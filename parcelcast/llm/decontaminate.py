@@ -174,12 +174,14 @@ def _without(text: str, hits: list[dict], table: np.ndarray) -> str:
 
 
 def remove_hits(marked: DataFrame, text: str = "text") -> DataFrame:
-    """The marked documents with their hit word runs cut out, in the columns they came with.
+    """The marked documents with their hit word runs cut out.
 
-    Texts without hits, null and empty ones included, stay as they are.
+    Returns the columns that the documents came with and ``was_clean`` (no
+    word was marked). Such texts, null and empty ones included, stay as they are.
     """
     document = marked.schema["document"]
-    rows = marked.select("document", F.col("document")[text].alias("text"), "hits")
+    was_clean = F.coalesce(F.size("hits") == 0, F.lit(True)).alias("was_clean")
+    rows = marked.select("document", F.col("document")[text].alias("text"), "hits", was_clean)
 
     def run(batches):
         table = texts.byte_classes("alnum", fold_case=True)
@@ -188,10 +190,10 @@ def remove_hits(marked: DataFrame, text: str = "text") -> DataFrame:
                 _without(t, hits, table) if hits else t
                 for t, hits in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(clean, pa.string())], ["document", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(clean, pa.string()), batch.column(3)], ["document", "text", "was_clean"])
 
-    cut = rows.mapInArrow(run, T.StructType([document, T.StructField("text", T.StringType())]))
-    return cut.select(*[F.col("text") if c == text else F.col("document")[c].alias(c) for c in document.dataType.names])
+    cut = rows.mapInArrow(run, T.StructType([document, T.StructField("text", T.StringType()), rows.schema["was_clean"]]))
+    return cut.select(*[F.col("text") if c == text else F.col("document")[c].alias(c) for c in document.dataType.names], "was_clean")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

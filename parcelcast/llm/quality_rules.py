@@ -83,7 +83,7 @@ def standard_rules() -> dict[str, Column]:
     return {
         "many symbols": F.col("n_symbols") > 0.3 * F.col("n_words"),
         "repeated lines": F.col("n_dup_lines") > 0.5 * F.col("n_lines"),
-        "odd word lengths": ~(F.col("word_chars") / F.col("n_words")).between(2, 20),
+        "odd word lengths": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 20 * F.col("n_words")),
         "few letters": letters < 0.6 * F.col("word_chars"),
         "mostly capitals": capitals > 0.5 * letters,
         "many exclamations": F.regexp_count("text", F.lit("!")) > 0.3 * F.col("n_words"),

@@ -46,19 +46,27 @@ def annotate(
     return rows.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the written rows.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate results.
 
-    Later steps neither recompute it nor depend on the executors that made it.
-    The folder is the one named by ``spark.checkpoint.dir``; where that is not
-    set, as in a local trial, a temporary folder takes its place.
+    It is the one named by ``spark.checkpoint.dir``. Where that is not set, as
+    in a local trial, a temporary folder takes its place; on a cluster that is an error.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the written rows.
+
+    Later steps neither recompute it nor depend on the executors that made it.
+    """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
