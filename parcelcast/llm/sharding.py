@@ -58,8 +58,9 @@ def shuffle_into_shards(
     )
     gathered = dealt.groupBy("shard", "bucket").agg(in_order.alias("rows"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = gathered.select(
-        "shard", "bucket", F.coalesce(F.sum(F.size("rows").cast("long")).over(before), F.lit(0)).alias("offset")
+    # Counting again from the keys costs a narrow scan; taking the counts from the buckets would shuffle all texts twice.
+    offsets = dealt.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
+        "shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset")
     )
     shuffled = gathered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
     return shuffled.join(offsets, ["shard", "bucket"]).select(
