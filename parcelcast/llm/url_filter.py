@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm.components import connected_components
-from parcelcast.llm.rows import column
+from parcelcast.llm.rows import column, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -97,6 +97,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], url: str =
         url_host(column(url)).alias("host"), url_path(column(url)).alias("path"),
         F.xxhash64(address(column(url))).alias("node"),
     ).withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
+    links = stored(links.select("source", "target"))  # parsing all pages for links is the costly part
     ends = links.select(F.xxhash64(address(F.col("source"))).alias("a"), F.xxhash64(address(F.col("target"))).alias("b"))
     component = connected_components(ends)
     targets = links.select(
