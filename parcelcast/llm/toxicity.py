@@ -7,6 +7,7 @@ grades, so all grades learn from the same words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ TRAINING_ROWS = 20_000
 WORDS = 2_000
 #: Fewest labelled documents that a word stands in.
 LEAST_DOCUMENTS = 5
+#: How many times as often a word must stand in toxic texts as in others, or the reverse, to have a weight.
+TELLING = 4
 GRADES = 3
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5, 6)
@@ -111,7 +114,7 @@ def train_toxicity_model(
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1; others are left out). Grades of
     toxic documents come from their number of words that toxic documents
-    hold at least four times as often as others: one, two or three, or more.
+    hold ``TELLING`` times as often as others: one, two or three, or more.
     Without labelled documents nothing is toxic.
     """
     chosen = labels.where(column("toxic").isin(0, 1)).select(column(key).alias("key"), column("toxic").cast("int").alias("toxic"))
@@ -129,6 +132,7 @@ def train_toxicity_model(
     lean = F.log(rate(F.col("bad"), bad) / rate(F.col("good"), good))
     vocabulary = (
         told.where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS).withColumn("lean", lean)
+        .where(F.abs("lean") > math.log(TELLING))
         .orderBy(F.desc(F.abs("lean") * F.sqrt(F.col("bad") + F.col("good"))), "word").limit(WORDS)
     )
     found = cells.join(F.broadcast(vocabulary.select("word", "lean")), "word").select("id", "toxic", "word", "n", "lean").toPandas()
@@ -136,7 +140,7 @@ def train_toxicity_model(
     at = np.searchsorted(words, found["word"].to_numpy().view(np.uint64))
     ids, row = np.unique(found["id"].to_numpy(), return_inverse=True)
     n = found["n"].to_numpy(float)
-    strong = np.bincount(row, n * (found["lean"].to_numpy() > np.log(4)), len(ids))
+    strong = np.bincount(row, n * (found["lean"].to_numpy() > 0), len(ids))
     toxic = np.zeros(len(ids), int)
     toxic[row] = found["toxic"].to_numpy()
     grade = toxic * (1 + (strong > 1) + (strong > 3))
