@@ -142,6 +142,7 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator
                 ["document", *[f.name for f in PIECES]],
             )
             filled += len(ids)
+    pa.default_memory_pool().release_unused()
 
 
 def pack_documents(

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,17 +32,20 @@ def annotate(
     columns may have any names.
     """
     kept = documents.columns if keep is None else keep
-    rows = documents.select(
-        F.struct(*[column(c).alias(c) for c in kept]).alias("document"),
-        column(text).cast("string").alias("text"),
-    )
+    document = F.struct(*[column(c).alias(c) for c in kept]).alias("document")
+    # A text that is kept anyway travels to the task once.
+    inside = kept.index(text) if text in kept and documents.schema[text].dataType == T.StringType() else None
+    rows = documents.select(document, *([] if inside is not None else [column(text).cast("string").alias("text")]))
     schema = T.StructType([rows.schema["document"], *fields])
     names = [f.name for f in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], names)
+            own = batch.column(0)
+            new = compute(batch.column(1) if inside is None else pc.struct_field(own, [inside]))
+            yield pa.RecordBatch.from_arrays([own, *new], names)
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     return rows.mapInArrow(run, schema)
 

@@ -31,16 +31,16 @@ TELLING = 4
 GRADES = 3
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5, 6)
-STEPS, DECAY = 400, 1e-3
+STEPS, DECAY = 400, 1e-4
 
 
 def word_parts(part: texts.Slice, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of the features of a slice: its words, and the first bytes of words that go on.
+    """Row and hash of the features of a slice: its words, and the first bytes of longer words.
 
     Beginnings stand for a word's stem, so that one weight serves all its endings.
     """
     found = texts.words(part, table)
-    longer = [np.flatnonzero(found.end - found.start > size) for size in STEMS]
+    longer = [np.flatnonzero(found.end - found.start >= size) for size in STEMS]
     at = np.concatenate(longer)
     end = found.start[at] + np.repeat(STEMS, [len(x) for x in longer])
     stems = texts.span_hashes(table[part.data], found.start[at], end) + np.uint64(1)
@@ -112,9 +112,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model on at most ``rows`` labelled documents, chosen by the hash of their key.
 
-    ``labels`` has ``key`` and ``toxic`` (0 or 1; others are left out). Grades of
-    toxic documents come from their number of words that toxic documents
-    hold ``TELLING`` times as often as others: one, two or three, or more.
+    ``labels`` has ``key`` and ``toxic`` (0 or 1; others are left out). Toxic
+    documents are graded into equal parts by how many telling words they hold.
     Without labelled documents nothing is toxic.
     """
     chosen = labels.where(column("toxic").isin(0, 1)).select(column(key).alias("key"), column("toxic").cast("int").alias("toxic"))
@@ -143,7 +142,8 @@ def train_toxicity_model(
     strong = np.bincount(row, n * (found["lean"].to_numpy() > 0), len(ids))
     toxic = np.zeros(len(ids), int)
     toxic[row] = found["toxic"].to_numpy()
-    grade = toxic * (1 + (strong > 1) + (strong > 3))
+    borders = np.quantile(strong[toxic == 1], [k / GRADES for k in range(1, GRADES)])
+    grade = toxic * (1 + np.searchsorted(borders, strong, side="left"))
     weights, thresholds = fit_ordinal(row, at, np.log1p(n), grade, len(words))
     return ToxicityModel(words, weights, thresholds)
 
