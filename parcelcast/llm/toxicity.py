@@ -31,7 +31,9 @@ TELLING = 4
 GRADES = 3
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5, 6)
-STEPS, DECAY = 400, 1e-4
+#: Probability of a grade above 0 from which a text counts as toxic.
+TOXIC = 0.4
+STEPS, DECAY = 800, 1e-4
 
 
 def word_parts(part: texts.Slice, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +154,7 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     """Grade whole texts, beside ``document`` (the input row or its columns ``keep``).
 
     ``severity`` is the expected grade (0 to 3), ``toxic_p`` the probability of
-    any grade above 0 and ``toxic`` whether it is at least one half. Texts
+    any grade above 0 and ``toxic`` whether it is at least ``TOXIC``. Texts
     without a weighted word, null and empty ones included, get the grade of a text without evidence.
     """
     held = documents.sparkSession.sparkContext.broadcast(model)
@@ -163,7 +165,7 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
         for part in texts.slices(batch):
             out.append(held.value.grades(*word_parts(part, table), len(part.bounds) - 1))
         p = np.concatenate(out)
-        return [pa.array(p @ np.arange(GRADES + 1)), pa.array(1 - p[:, 0]), pa.array(p[:, 0] <= 0.5)]
+        return [pa.array(p @ np.arange(GRADES + 1)), pa.array(1 - p[:, 0]), pa.array(p[:, 0] <= 1 - TOXIC)]
 
     fields = [T.StructField("severity", T.DoubleType()), T.StructField("toxic_p", T.DoubleType()), T.StructField("toxic", T.BooleanType())]
     return annotate(documents, lambda: grade, fields, text, keep)
