@@ -116,7 +116,7 @@ def train_toxicity_model(
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1; others are left out). Toxic
     documents are graded into equal parts by how many telling words they hold.
-    Without labelled documents nothing is toxic.
+    Without toxic documents that hold such words nothing is toxic.
     """
     chosen = labels.where(column("toxic").isin(0, 1)).select(column(key).alias("key"), column("toxic").cast("int").alias("toxic"))
     chosen = chosen.dropDuplicates(["key"]).orderBy(F.xxhash64("key"), "key").limit(rows)
@@ -126,8 +126,9 @@ def train_toxicity_model(
     )
     totals = {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
+    harmless = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES, 10.0))
     if not bad:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES, 10.0))
+        return harmless
     rate = lambda n, total: (n + 0.5) / (total + 1)
     told = cells.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     lean = F.log(rate(F.col("bad"), bad) / rate(F.col("good"), good))
@@ -144,6 +145,8 @@ def train_toxicity_model(
     strong = np.bincount(row, n * (found["lean"].to_numpy() > 0), len(ids))
     toxic = np.zeros(len(ids), int)
     toxic[row] = found["toxic"].to_numpy()
+    if not toxic.any():
+        return harmless
     borders = np.quantile(strong[toxic == 1], [k / GRADES for k in range(1, GRADES)])
     grade = toxic * (1 + np.searchsorted(borders, strong, side="left"))
     weights, thresholds = fit_ordinal(row, at, np.log1p(n), grade, len(words))
