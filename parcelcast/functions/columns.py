@@ -7,10 +7,13 @@ work stays inside whole-stage code generation and filters still reach the scan.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import operator
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def parse_process_date(value: str | _dt.date) -> _dt.date:
@@ -19,7 +22,7 @@ def parse_process_date(value: str | _dt.date) -> _dt.date:
         return value.date()
     if isinstance(value, _dt.date):
         return value
-    text = str(value).strip()
+    text = str(value)
     if len(text) != 10 or text[4] != "-" or text[7] != "-":
         raise ValueError(f"process date must be YYYY-MM-DD, got {value!r}")
     try:
@@ -89,11 +92,19 @@ def sum_of(columns: Sequence[str], integral: bool = True) -> Column:
     return total
 
 
-def sum_feature(
-    df: DataFrame, columns: Sequence[str], output: str, integral: bool = True
-) -> DataFrame:
-    """Add ``output`` holding the sum of ``columns`` (64-bit for integral inputs)."""
-    return df.withColumn(output, sum_of(columns, integral))
+def sum_feature(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
+    """Add ``output`` holding the exact sum of ``columns``.
+
+    Integer columns are widened to 64 bits; others keep their type, so
+    fractions count.
+    """
+    if not columns:
+        raise ValueError("a sum needs at least one column")
+    whole = (T.ByteType, T.ShortType, T.IntegerType)
+    terms = [
+        F.col(c).cast("bigint") if isinstance(df.select(c).schema[0].dataType, whole) else F.col(c) for c in columns
+    ]
+    return df.withColumn(output, functools.reduce(operator.add, terms))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -107,8 +118,8 @@ def ratio_feature(df: DataFrame, numerator: str, denominator: str, output: str)
 
 
 def interaction_feature(df: DataFrame, left: str, right: str, output: str) -> DataFrame:
-    """Add the quality-plus-area term: the 64-bit **sum** of two columns."""
-    return df.withColumn(output, sum_of([left, right]))
+    """Add the quality-plus-area term: the exact **sum** of two columns."""
+    return sum_feature(df, [left, right], output)
 
 
 def canonical_label(col: Column | str) -> Column:

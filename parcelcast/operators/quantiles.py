@@ -7,18 +7,11 @@ operator here selects the wanted rank from value counts instead:
 
 1. Count each distinct value per group (map-side partial aggregation, so
    repeated values and hot groups shrink before the shuffle).
-2. A group with at most ``window_limit`` distinct values is ordered directly
-   by a window partitioned by the group.
-3. A larger group is narrowed in rounds: its current bracket of values is cut
-   into ranges at approximate quantiles (a bounded sketch), the rows per range
-   are counted, and a running sum over the ranges (a window over at most
-   ``ranges`` rows per group) finds the range holding the rank. Each round
-   shrinks the bracket about ``ranges``-fold, until it holds at most
-   ``window_limit`` distinct values and is ordered exactly.
-
-The sketch only balances the ranges; the answer is exact whatever it returns.
-Only a yes/no question (is any group still too large?) reaches the driver
-between rounds.
+2. Range-partition the counts by group and value. A group of any size spreads
+   over as many partitions as it fills.
+3. Sum each partition's share of a group. Running totals over these few sums
+   tell which partition holds the wanted rank.
+4. Order only that partition's values of the group.
 """
 
 from __future__ import annotations
@@ -26,12 +19,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW_LIMIT = 1_000_000
-MAX_ROUNDS = 12
+from parcelcast.sources.paths import checkpointed
 
 
 def _long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -58,47 +49,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"__r_{c}" for c in keys])
 
 
-def _in_bracket(df: DataFrame) -> DataFrame:
-    """Rows whose value lies in the bracket ``(lo, hi]``; a null bound is open."""
-    above = F.col("lo").isNull() | (F.col("value") > F.col("lo"))
-    below = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
-    return df.where(above & below)
-
-
-def _narrow(counts: DataFrame, brackets: DataFrame, keys: list[str], ranges: int,
-            accuracy: int) -> DataFrame:
-    """One narrowing round: the sub-range of each bracket that holds rank ``k``.
-
-    ``brackets`` holds ``(*keys, k, before, lo, hi)``: the rank wanted, the
-    number of values at or below ``lo``, and the current bounds. Returns the
-    same columns for the narrowed bracket plus ``d``, its distinct values.
-    """
-    cand = _in_bracket(_null_safe_join(counts, brackets, keys))
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = cand.groupBy(*keys).agg(F.percentile_approx("value", fractions, accuracy).alias("cuts"))
-    ranged = _null_safe_join(cand, cuts, keys).withColumn(
-        "range", F.size(F.filter("cuts", lambda x: x < F.col("value"))))
-    per_range = ranged.groupBy(*keys, "range").agg(
-        F.sum("c").alias("rc"), F.count(F.lit(1)).alias("d"),
-        F.max("value").alias("top"), F.first("k").alias("k"), F.first("before").alias("before"),
-        F.first("lo").alias("lo0"))
-    upto = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    walked = (per_range.withColumn("cum", F.col("before") + F.sum("rc").over(upto))
-              .withColumn("floor", F.lag("top").over(Window.partitionBy(*keys).orderBy("range"))))
-    return walked.where((F.col("cum") - F.col("rc") < F.col("k")) & (F.col("cum") >= F.col("k"))) \
-        .select(*keys, "k", (F.col("cum") - F.col("rc")).alias("before"),
-                F.coalesce("floor", "lo0").alias("lo"), F.col("top").alias("hi"), "d")
-
-
 def lower_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     p: float = 0.5,
     by: Sequence[str] = (),
-    ranges: int = 64,
-    accuracy: int = 2000,
-    window_limit: int = WINDOW_LIMIT,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact lower ``p``-quantile of each column, per group of ``by``.
 
@@ -107,53 +63,37 @@ def lower_quantiles(
     always one of the values (the lower median for ``p = 0.5``).
 
     Returns ``(*by, column, n, value)`` with ``value`` as a double; groups in
-    which a column has no value are absent. ``ranges``, ``accuracy`` and
-    ``window_limit`` only tune how the work is spread, never the answer:
-    no task orders more than ``window_limit`` distinct values of one group.
+    which a column has no value are absent. The value counts are dealt to
+    ``partitions`` ranges, by default the session's shuffle partitions. They
+    are written to the checkpoint folder, so that each range keeps its number.
     """
     if not 0.0 < p <= 1.0:
         raise ValueError("p must lie in (0, 1]")
     keys = [*by, "column"]
-    counts = (
-        _long_values(df, columns, by)
-        .groupBy(*keys, "value")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    counts = _long_values(df, columns, by).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    ranges = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = checkpointed(
+        counts.repartitionByRange(ranges, *keys, "value").withColumn("part", F.spark_partition_id())
     )
-    sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")) \
+    shares = placed.groupBy(*keys, "part").agg(F.sum("c").alias("share"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    holding = (
+        shares.withColumn("n", F.sum("share").over(group))
+        .withColumn("before", F.sum("share").over(upto) - F.col("share"))
         .withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(p))).cast("long"))
-    sizes = sizes.persist(StorageLevel.MEMORY_AND_DISK)
-    whole = F.lit(None).cast("double")
-    brackets = sizes.select(*keys, "k", F.lit(0).cast("long").alias("before"),
-                            whole.alias("lo"), whole.alias("hi"), "d")
-    finished = brackets.where(F.col("d") <= window_limit)
-    open_ = brackets.where(F.col("d") > window_limit)
-    held = [counts, sizes]
-    rounds = 0
-    while not open_.isEmpty():
-        if rounds == MAX_ROUNDS:
-            raise RuntimeError("quantile brackets did not narrow; raise ranges or accuracy")
-        narrowed = _narrow(counts, open_.drop("d"), keys, ranges, accuracy).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        held.append(narrowed)
-        finished = finished.unionByName(narrowed.where(F.col("d") <= window_limit))
-        open_ = narrowed.where(F.col("d") > window_limit)
-        rounds += 1
-    in_order = Window.partitionBy(*keys).orderBy("value").rowsBetween(
+        .where((F.col("before") < F.col("k")) & (F.col("before") + F.col("share") >= F.col("k")))
+        .drop("share")
+    )
+    in_order = Window.partitionBy(*keys, "part").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = _in_bracket(_null_safe_join(counts, finished.drop("d"), keys))
-    picked = (
-        within.withColumn("run", F.col("before") + F.sum("c").over(in_order))
+    return (
+        _null_safe_join(placed, holding, [*keys, "part"])
+        .withColumn("run", F.col("before") + F.sum("c").over(in_order))
         .where((F.col("run") - F.col("c") < F.col("k")) & (F.col("run") >= F.col("k")))
+        .select(*by, "column", F.col("n").cast("bigint").alias("n"), "value")
     )
-    result = _null_safe_join(picked.select(*keys, "value"), sizes.select(*keys, "n"), keys).select(
-        *by, "column", F.col("n").cast("bigint").alias("n"), "value")
-    # One row per group and column: materialize it, then release the value counts.
-    result = result.persist(StorageLevel.MEMORY_AND_DISK)
-    result.count()
-    for frame in held:
-        frame.unpersist()
-    return result
 
 
 def lower_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -2,38 +2,32 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelcast.sources.paths import shared_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs with fewer splits than this (and than the session's cores) are spread.
-FEW_SPLITS = 64
+# Session setting: number of tasks that a table is dealt to as it is read. Unset, a table is read as stored.
+READ_TASKS = "parcelcast.read.tasks"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, spreading it over the cores when its files give very few splits.
+    """Read a Parquet table.
 
-    A table stored as one or a few Parquet row groups would otherwise be
-    processed by one or a few tasks from scan to first shuffle; a round-robin
-    repartition (deterministic, as Spark sorts before it) lets every core share
-    that work. A table with many splits is returned as read, so a large input
-    on a large cluster is never shuffled just to widen it. Counting the splits
-    of a plain scan only lists files; it runs no job.
+    A small table in a single row group is read by a single task. A session
+    that works on such tables can set ``parcelcast.read.tasks`` to deal their
+    rows round-robin to more tasks.
     """
     df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < min(cores, FEW_SPLITS):
-        df = df.repartition(min(cores, FEW_SPLITS))
-    return df
+    tasks = spark.conf.get(READ_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,27 +35,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name))
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
-
-    Jobs write intermediate tables, saved models and run records below it. In
-    local mode an unset setting is filled with a fresh temporary folder; on a
-    cluster an unset setting is an error, because a machine-local folder is not
-    visible to other executors.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="parcelcast-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -20,8 +20,8 @@ from parcelcast.functions.columns import (
     require_non_null,
 )
 from parcelcast.plans import recipe
-from parcelcast.plans.catalog import read_parquet, read_table, shared_dir
-from parcelcast.sources.specs import overwrite_parquet
+from parcelcast.plans.catalog import read_table, shared_dir
+from parcelcast.sources.versions import read_version, write_version
 
 
 def prepare_sales(df: DataFrame, process_date: str | _dt.date) -> DataFrame:
@@ -49,12 +49,12 @@ def preprocess_job(
 ) -> DataFrame:
     """Clean ``raw`` and replace the Parquet table at ``cleaned_path``; returns it read back.
 
-    The overwrite replaces the whole table, so a rerun after a stop, or a
-    second run, leaves exactly one copy of each cleaned row.
+    The new table takes over once it is complete. A stopped run leaves the old
+    one in place, and a second run leaves exactly one copy of each cleaned row.
     """
     cleaned = clean_sales(raw, process_date)
-    overwrite_parquet(cleaned, cleaned_path)
-    return read_parquet(spark, cleaned_path)
+    write_version(cleaned, cleaned_path)
+    return read_version(spark, cleaned_path)
 
 
 def environment_root(spark: SparkSession, tables_dir: str) -> str:

@@ -143,11 +143,9 @@ BUILD_FEATURES_COLUMNS = [
 
 def build_features(spark, tables_dir: str) -> "DataFrame":
     """Model inputs for every cleaned sale row, with statistics fitted on those rows."""
-    from parcelcast.plans.catalog import read_table
-    from parcelcast.plans.cleaning import clean_sales
+    from parcelcast.plans.cleaning import preprocess_sales
 
-    cleaned = clean_sales(read_table(spark, tables_dir, "house_sales"),
-                          recipe.DEFAULT_PROCESS_DATE)
+    cleaned = preprocess_sales(spark, tables_dir)
     model = fit_feature_pipeline(cleaned, recipe.FEATURE_SET_ONE, vector=False)
     return model.transform(cleaned).select(*BUILD_FEATURES_COLUMNS)
 

@@ -293,8 +293,8 @@ FROM house_sales
 def fill_with_max(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace nulls with the column's largest value (one ungrouped aggregate for all columns)."""
     row = df.agg(*[F.max(c).alias(c) for c in columns]).collect()[0]
-    fills = {c: row[c] for c in columns if row[c] is not None}
-    return FillValues.of(fills).transform(df) if fills else df
+    fills = {c: F.lit(row[c]).cast(df.schema[c].dataType) for c in columns if row[c] is not None}
+    return df.withColumns({c: F.coalesce(F.col(c), value) for c, value in fills.items()})
 
 
 def impute_max(spark: SparkSession, tables_dir: str) -> DataFrame:

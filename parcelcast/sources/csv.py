@@ -8,10 +8,12 @@ timestamps with microseconds and offset.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelcast.operators.quality import require_columns
 
@@ -29,6 +31,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    "multiLine": "true",  # quoted text may hold line breaks
 }
 
 
@@ -47,9 +50,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header; a declared ``schema`` skips the inference scan.
 
-    Without a schema, types are inferred (one extra pass), so digit-only text
-    comes back as a number. Column names come from the header unchanged. A
-    missing ``required`` column raises ``ValueError`` naming it.
+    Column names come from the header unchanged. With a schema, each file's
+    header is read first and columns are taken by name, so files may order
+    them differently; a column that a file lacks is null there. Without one,
+    types are inferred (one extra pass), so digit-only text comes back as a
+    number. A missing ``required`` column raises ``ValueError`` naming it.
     """
     opts = {**CSV_OPTIONS, **(options or {})}
     # An unquoted empty field is null and a quoted "" is the empty string. The
@@ -58,9 +63,19 @@ def read_csv(
     opts["nullValue"] = NULL_MARKER
     opts["emptyValue"] = ""
     reader = spark.read.options(**opts)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    return require_columns(df, required)
+    if schema is None:
+        return require_columns(reader.option("inferSchema", "true").csv(path), required)
+    declared = spark.createDataFrame([], schema).schema
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in reader.csv(path).inputFiles():
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = []
+    for header, files in by_header.items():
+        types = {f.name: f.dataType for f in declared}
+        own = StructType([StructField(name, types.get(name, StringType())) for name in header])
+        part = require_columns(reader.schema(own).csv(files), required)
+        parts.append(part.select(*[
+            F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in declared
+        ]))
+    empty = spark.createDataFrame([], declared)
+    return functools.reduce(DataFrame.unionByName, parts) if parts else require_columns(empty, required)

@@ -141,12 +141,3 @@ def write_sinks(
         writer.save(path)
         written[s.name] = path
     return written
-
-
-def overwrite_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Replace the Parquet table at ``path`` in full, so a rerun adds no duplicates."""
-    writer = df.write.mode("overwrite")
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)

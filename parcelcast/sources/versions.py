@@ -1,0 +1,37 @@
+"""Tables that are replaced as a whole without ever being unreadable.
+
+Every write goes to a new folder below the table's path. Readers take the
+newest folder that was written to its end, so a stopped write changes nothing
+and a DataFrame read earlier keeps its files. Old versions stay until the
+owner of the storage removes them.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest version of the Parquet table at ``path``; returns the version's folder."""
+    folder = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version, or ``None`` before the first one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [str(status.getPath().getParent()) for status in system.globStatus(pattern) or []]
+    return max(found, default=None)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest complete version; ``FileNotFoundError`` if there is none."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return spark.read.parquet(folder)

@@ -178,3 +178,30 @@ def test_grouped_median_with_null_group(spark):
     df = spark.createDataFrame([(None, 5), (None, 1), ("a", 3), ("a", 4)], "g string, v int")
     got = {r["g"]: r["value"] for r in lower_medians(df, ["v"], by=["g"]).collect()}
     assert got == {None: 1.0, "a": 3.0}
+
+
+def test_sums_keep_fractions_and_largest_dates_fill_gaps(spark):
+    import datetime
+
+    from parcelcast.functions.columns import interaction_feature, sum_feature
+    from parcelcast.plans.transforms import fill_with_max
+
+    df = spark.createDataFrame([(2.5, 1)], "a double, b int")
+    assert sum_feature(df, ["a", "b"], "s").first()["s"] == 3.5
+    assert interaction_feature(df, "a", "a", "s").first()["s"] == 5.0
+    day = datetime.date(2024, 3, 1)
+    dates = spark.createDataFrame([(day,), (None,)], "d date")
+    assert [r["d"] for r in fill_with_max(dates, ["d"]).collect()] == [day, day]
+
+
+def test_distinct_timestamps_are_counted_by_instant(spark):
+    from parcelcast.operators.quality import profile_columns
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # both instants read 01:30 on the day the clocks go back
+        df = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (1730611800), (1730615400) AS v(s)")
+        row = profile_columns(spark, df).collect()[0].asDict()
+        assert 2 in [v for k, v in row.items() if "distinct" in k]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

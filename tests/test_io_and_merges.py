@@ -128,21 +128,53 @@ def test_task_entry_validates_before_reading(spark, scratch_dir):
         refresh.run_task(spark, "/nonexistent/house_sales.parquet", scratch_dir, base)
 
 
-def test_single_file_tables_are_spread_and_keep_their_rows(spark, scratch_dir):
-    from parcelcast.plans.catalog import FEW_SPLITS, read_parquet
+def test_tables_are_spread_only_when_the_session_asks(spark, scratch_dir):
+    from parcelcast.plans.catalog import READ_TASKS, read_parquet
 
     path = os.path.join(scratch_dir, "one_file")
     spark.range(1000).coalesce(1).write.parquet(path)
-    df = read_parquet(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    assert df.rdd.getNumPartitions() == min(cores, FEW_SPLITS)
-    assert df.count() == 1000 and df.agg(F.sum("id")).collect()[0][0] == 999 * 1000 // 2
+    assert read_parquet(spark, path).rdd.getNumPartitions() == 1
+    spark.conf.set(READ_TASKS, "5")
+    try:
+        df = read_parquet(spark, path)
+        assert df.rdd.getNumPartitions() == 5
+        assert df.agg(F.sum("id")).collect()[0][0] == 999 * 1000 // 2
+    finally:
+        spark.conf.unset(READ_TASKS)
+
+
+def test_a_stopped_write_keeps_the_old_table_and_earlier_frames_stay_readable(spark, scratch_dir):
+    from parcelcast.sources.versions import read_version, write_version
+
+    path = os.path.join(scratch_dir, "table")
+    with pytest.raises(FileNotFoundError):
+        read_version(spark, path)
+    write_version(spark.range(100), path)
+    earlier = read_version(spark, path)
+    with pytest.raises(Exception):
+        write_version(spark.range(50, numPartitions=4).select(F.when(F.col("id") > 40, F.raise_error("stop").cast("long")).otherwise(F.col("id")).alias("id")), path)
+    assert read_version(spark, path).count() == 100
+    write_version(spark.range(7), path)
+    assert read_version(spark, path).count() == 7 and earlier.count() == 100
+
+
+def test_csv_columns_are_taken_by_name(spark, scratch_dir):
+    from parcelcast.sources.csv import read_csv
+
+    for name, lines in {"one.csv": 'b,a\n1,"x\ny"\n', "two.csv": "a,b\nz,2\n", "three.csv": "a\nonly\n"}.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as out:
+            out.write(lines)
+    rows = {(r["a"], r["b"]) for r in read_csv(spark, scratch_dir, "a string, b int").collect()}
+    assert rows == {("x\ny", 1), ("z", 2), ("only", None)}
+    with pytest.raises(ValueError, match="b"):
+        read_csv(spark, scratch_dir, "a string, b int", required=["b"])
 
 
 def test_task_entry_with_tracking_records_the_run_and_saves_the_pipeline(spark, tiny, scratch_dir):
     from pyspark.ml import PipelineModel
 
     from parcelcast.plans.tracking import results_table
+    from parcelcast.sources.versions import read_version
 
     root = os.path.join(scratch_dir, "root")
     raw = f"{tiny}/house_sales.parquet"
@@ -157,6 +189,6 @@ def test_task_entry_with_tracking_records_the_run_and_saves_the_pipeline(spark,
     assert records[0]["run_name"] == "DecisionTreeRegressor"
     assert any(p["name"] == "maxDepth" and p["value"] == "5" for p in records[0]["params"])
     saved = PipelineModel.load(os.path.join(root, "prod", "tracking", "models", records[0]["run_id"]))
-    scored = saved.transform(spark.read.parquet(os.path.join(root, "prod", "cleaned", "house_sales")))
+    scored = saved.transform(read_version(spark, os.path.join(root, "prod", "cleaned", "house_sales")))
     assert scored.where(F.col("prediction").isNull()).count() == 0
     assert not os.path.exists(os.path.join(root, "dev"))

@@ -39,7 +39,7 @@ def test_exact_quantile_matches_sorting(spark, data, p):
     df = spark.createDataFrame(rows, "g string, v int")
     # Tiny limits force several narrowing rounds as well as the direct path.
     got = {r["g"]: r["value"] for r in
-           lower_quantiles(df, ["v"], p, by=["g"], ranges=4, window_limit=3).collect()}
+           lower_quantiles(df, ["v"], p, by=["g"], partitions=3).collect()}
     for g in {g for g, _ in rows}:
         assert got.get(g) == brute_lower_quantile([v for gg, v in rows if gg == g], p)
 
@@ -48,7 +48,7 @@ def test_exact_median_on_near_unique_doubles(spark):
     rnd = random.Random(7)
     values = [rnd.random() * 1000 for _ in range(5000)] + [float("nan")] * 5 + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
-    row = lower_quantiles(df, ["x"], 0.5, ranges=8, window_limit=40).collect()[0]
+    row = lower_quantiles(df, ["x"], 0.5, partitions=6).collect()[0]
     assert row["n"] == 5000 and row["value"] == brute_lower_quantile(values, 0.5)
 
 
@@ -57,7 +57,7 @@ def test_exact_quantile_when_the_rank_falls_in_a_first_range(spark):
     values = list(range(1, 2001))
     df = spark.createDataFrame([(v,) for v in values], "x int")
     for p in (0.001, 0.26, 1.0):
-        row = lower_quantiles(df, ["x"], p, ranges=4, window_limit=5).collect()[0]
+        row = lower_quantiles(df, ["x"], p, partitions=5).collect()[0]
         assert row["value"] == brute_lower_quantile(values, p)
 
 
