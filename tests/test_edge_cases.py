@@ -205,3 +205,15 @@ def test_distinct_timestamps_are_counted_by_instant(spark):
         assert 2 in [v for k, v in row.items() if "distinct" in k]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_records_refuse_null_predictions_and_empty_holdouts(spark, scratch_dir):
+    from parcelcast.plans.tracking import append_record
+
+    scored = spark.createDataFrame([(1.0, 2.0), (3.0, None)], "sale_price double, prediction double")
+    about = ("trial", "LinearRegression", "dev", "2024-09-15", ["a"], [("x", "1")])
+    for bad in (scored, scored.limit(0)):
+        with pytest.raises(Exception, match="null|no rows"):
+            append_record(bad, scratch_dir + "/bad", *about)
+    run = append_record(scored.limit(1), scratch_dir + "/good", *about)
+    assert spark.read.parquet(scratch_dir + "/good").first()["rmse"] == 1.0 and len(run) == 32
