@@ -1,7 +1,7 @@
 """Finding near-duplicate documents: a set similarity join on word shingles.
 
-Candidates come from a chosen-path join. Each run splits the corpus by a token that similar sets are likely to share, taken from their
-min-hash sketches. Buckets that are still large are split again on further
+Candidates come from a chosen-path join. Each run splits the corpus by a token
+that similar sets are likely to share, taken from their min-hash sketches. Buckets that are still large are split again on further
 tokens; small ones are compared sketch by sketch. Runs repeat until a pair at
 the threshold is missed less often than the target allows. Then the full
 shingle sets of the candidates are compared, so the links are exact.

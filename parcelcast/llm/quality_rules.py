@@ -1,8 +1,9 @@
 """Filtering documents with plain rules, cheapest useful rule first.
 
-A document is kept if no rule rejects it. Rules are tried one after another
-and the first rejection ends the trial, so their order sets the cost but not the result. The order comes from a sample:
-rules that reject most per second of work go first.
+A document is kept if no rule rejects it. Rules are tried one after another and
+the first rejection ends the trial, so their order sets the cost but not the
+result. The order comes from a sample: rules that reject most per second of
+work go first.
 """
 
 from __future__ import annotations
