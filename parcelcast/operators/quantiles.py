@@ -21,18 +21,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelcast.sources.paths import checkpointed
 
 
-def _long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per (group, column, non-missing value) with the value as a double."""
+def _long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str], kind: str) -> DataFrame:
+    """One row per (group, column, non-missing value) with the value as type ``kind``."""
     if not columns:
         raise ValueError("no columns given")
     missing = [c for c in list(columns) + list(by) if c not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    narrow = df.select(*by, *[F.col(c).cast("double").alias(c) for c in columns])
+    narrow = df.select(*by, *[F.col(c).cast(kind).alias(c) for c in columns])
     long = narrow.unpivot(list(by), list(columns), "column", "value")
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
@@ -62,8 +63,9 @@ def lower_quantiles(
     value ``v`` with at least ``ceil(p * n)`` values at or below it, so it is
     always one of the values (the lower median for ``p = 0.5``).
 
-    Returns ``(*by, column, n, value)`` with ``value`` as a double; groups in
-    which a column has no value are absent. The value counts are dealt to
+    Returns ``(*by, column, n, value)``; groups in which a column has no value
+    are absent. ``value`` is a bigint if all ``columns`` hold whole numbers,
+    which a double would round beyond 2^53, and else a double. The value counts are dealt to
     ``partitions`` ranges, by default the session's shuffle partitions. They
     are written to the checkpoint folder, so that each range keeps its number.
     """
@@ -71,7 +73,8 @@ def lower_quantiles(
         raise ValueError("p must lie in (0, 1]")
     keys = [*by, "column"]
     spark = df.sparkSession
-    counts = _long_values(df, columns, by).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    whole = all(isinstance(df.schema[c].dataType, T.IntegralType) for c in columns if c in df.columns)
+    counts = _long_values(df, columns, by, "bigint" if whole else "double").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
     ranges = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = checkpointed(
         counts.repartitionByRange(ranges, *keys, "value").withColumn("part", F.spark_partition_id())
@@ -101,7 +104,7 @@ def lower_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return lower_quantiles(df, columns, 0.5, by)
 
 
-def median_fill_values(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+def median_fill_values(df: DataFrame, columns: Sequence[str]) -> dict[str, float | int]:
     """Exact lower median of each column over the whole table, in one job.
 
     Only one row per column reaches the driver. A column with no non-null
@@ -133,7 +136,7 @@ def approx_lower_quantiles(
     accuracy = int(math.ceil(1.0 / relative_error))
     probs = list(p) if isinstance(p, (list, tuple)) else p
     return (
-        _long_values(df, columns, by)
+        _long_values(df, columns, by, "double")
         .groupBy(*by, "column")
         .agg(
             F.count(F.lit(1)).alias("n"),

@@ -1,86 +1,72 @@
 """Merge batches into a Parquet table that keeps one latest row per key.
 
-Plain Parquet has no MERGE, so the table is partitioned by a hash bucket of
-the key and each merge rewrites only the buckets its batch touches:
-
-1. The batch's bucket numbers (at most ``buckets`` values) select the
-   matching partitions of the table as a static partition filter.
-2. Table rows and batch rows of those buckets are reduced to the latest row
-   per key by an aggregation (map-side combined, so a hot key stays cheap).
-   A winner failing ``keep`` stays stored as a removed marker: readers never
-   see it, and an older version arriving later cannot bring the key back.
-3. The result is written to a staging folder named after the batch, then
-   swapped in with dynamic partition overwrite, which replaces exactly the
-   rewritten buckets.
-
-Merging the same batch again leaves the table unchanged. If a run stops after
-the staging write, the rerun reapplies the complete staging folder instead of
-recomputing from a half-swapped table.
+A merge only adds: it writes the batch's latest row per key as a new part of
+the table, so its cost follows the size of the batch and not of the table.
+Readers take the latest row per key over all parts. The result depends neither
+on the order of the batches nor on how often one is merged, and a part whose
+write was stopped is never read.
+
+:func:`compact` folds all parts into one, which then is read without any
+aggregation. Run it from time to time, in the job that also merges. Parts that
+it replaced stay until the owner of the storage removes them, so a DataFrame
+read earlier keeps its files.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.operators.dedup import latest_per_key
-from parcelcast.sources.paths import path_exists, read_parquet_or_none, remove_own_folder
+from parcelcast.sources.versions import complete_folders
 
-BUCKET = "key_bucket"
 KEPT = "key_kept"
 
 
-def key_bucket_column(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _number(part: str) -> int:
+    return int(part.rsplit("/", 1)[-1].split("-")[1])
 
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """The bucket numbers present in ``df``: at most ``buckets`` values reach the driver.
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """The newest compacted part and all that were merged after it."""
+    found = complete_folders(spark, path, "part-*")
+    whole = [k for k, part in enumerate(found) if part.endswith("-whole")]
+    return found[whole[-1]:] if whole else found
 
-    Filtering the stored table on them is a static partition filter, so a
-    merge reads only the partitions it rewrites.
-    """
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+def _add_part(spark: SparkSession, rows: DataFrame, path: str, kind: str) -> None:
+    number = max(map(_number, _parts(spark, path)), default=0) + 1
+    rows.write.parquet(f"{path.rstrip('/')}/part-{number:010d}-{uuid.uuid4().hex}-{kind}")
+
+
+def _latest(spark: SparkSession, path: str, key: str, order: str) -> DataFrame:
+    parts = _parts(spark, path)
+    if not parts:
+        raise FileNotFoundError(f"nothing has been merged into {path}")
+    rows = spark.read.parquet(*parts)
+    return rows if len(parts) == 1 else latest_per_key(rows, key, order)
 
 
 def merge_latest(
-    spark: SparkSession,
-    target_path: str,
-    batch: DataFrame,
-    key: str,
-    order: str,
-    staging_path: str,
-    keep: Column | None = None,
-    buckets: int = 64,
+    spark: SparkSession, path: str, batch: DataFrame, key: str, order: str, keep: Column | None = None
 ) -> None:
-    """Merge ``batch`` into the table at ``target_path`` by ``key``; latest ``order`` wins.
+    """Merge ``batch`` into the table at ``path`` by ``key``; the latest ``order`` wins.
 
-    ``staging_path`` must be unique per batch (for a stream, derive it from
-    the batch id) so that a replay finds its own staging output. ``buckets``
-    is part of the table's layout: every merge into one table must use the
-    same value, chosen so a bucket stays a comfortable size for one task.
+    A latest row for which ``keep`` does not hold stays stored as a marker:
+    readers never see it, and an older version that arrives later cannot bring
+    its key back.
     """
-    if not path_exists(spark, f"{staging_path}/_SUCCESS"):
-        incoming = batch.withColumn(BUCKET, key_bucket_column(key, buckets)).withColumn(
-            KEPT, F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            current = read_parquet_or_none(spark, target_path)
-            if current is not None:
-                current = current.where(F.col(BUCKET).isin(touched_buckets(incoming)))
-                combined = current.unionByName(incoming.select(*current.columns))
-            else:
-                combined = incoming
-            latest_per_key(combined, key, order).write.mode("overwrite").parquet(staging_path)
-        finally:
-            incoming.unpersist()
-    staged = spark.read.parquet(staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target_path))
-    remove_own_folder(spark, staging_path)
-
-
-def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
-    """The kept rows of the merged table, without bookkeeping columns."""
-    return spark.read.parquet(target_path).where(F.col(KEPT)).drop(BUCKET, KEPT)
+    kept = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
+    _add_part(spark, latest_per_key(batch.withColumn(KEPT, kept), key, order), path, "batch")
+
+
+def compact(spark: SparkSession, path: str, key: str, order: str) -> None:
+    """Write the latest row of every key as one part, which replaces all parts before it."""
+    _add_part(spark, _latest(spark, path, key, order), path, "whole")
+
+
+def read_merged(spark: SparkSession, path: str, key: str, order: str) -> DataFrame:
+    """The latest row of every key, without the keys whose latest row is not kept."""
+    return _latest(spark, path, key, order).where(F.col(KEPT)).drop(KEPT)

@@ -230,7 +230,7 @@ def exact_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower median of five sale columns over all delivered rows."""
     df = _sales(spark, tables_dir)
     out = lower_medians(df, MEDIAN_COLUMNS).select(
-        "column", "n", F.col("value").alias("median"))
+        "column", "n", F.col("value").cast("double").alias("median"))
     found = {r["column"] for r in out.select("column").collect()}
     empty = [c for c in MEDIAN_COLUMNS if c not in found]
     if empty:

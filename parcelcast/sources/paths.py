@@ -1,4 +1,4 @@
-"""Small storage helpers built on the DataFrame reader and the Hadoop file system."""
+"""The shared folder for intermediate tables, and checkpoints in it."""
 
 from __future__ import annotations
 
@@ -6,32 +6,6 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system the session reads from."""
-    try:
-        spark.read.text(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` if nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(conf).delete(target, True)
 
 
 # Temporary folders of local applications that name no shared one, by application id.

@@ -21,12 +21,16 @@ def write_version(df: DataFrame, path: str) -> str:
     return folder
 
 
+def complete_folders(spark: SparkSession, path: str, names: str) -> list[str]:
+    """Folders below ``path`` whose names fit a pattern and whose write has finished, by name."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{names}/_SUCCESS")
+    system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(str(status.getPath().getParent()) for status in system.globStatus(pattern) or [])
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version, or ``None`` before the first one."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
-    system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    found = [str(status.getPath().getParent()) for status in system.globStatus(pattern) or []]
-    return max(found, default=None)
+    return max(complete_folders(spark, path, "version-*"), default=None)
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:

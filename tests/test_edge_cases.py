@@ -108,6 +108,8 @@ def test_sums_are_64_bit(spark):
 def test_lower_median_cases(spark):
     ints = spark.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "x int")
     assert median_fill_values(ints, ["x"]) == {"x": 2.0}
+    large = spark.createDataFrame([(2**53 + 1,), (None,), (1,), (2**53 + 1,)], "x bigint")
+    assert median_fill_values(large, ["x"]) == {"x": 2**53 + 1}
     nans = spark.createDataFrame([(v,) for v in (1.0, 2.0, float("nan"), float("nan"),
                                                  float("nan"), None)], "x double")
     assert median_fill_values(nans, ["x"]) == {"x": 1.0}

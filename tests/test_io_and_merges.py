@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.operators.upsert import merge_latest, read_merged
+from parcelcast.operators.upsert import compact, merge_latest, read_merged
 from parcelcast.plans import refresh
 from parcelcast.sources.csv import read_csv, write_csv
 from parcelcast.sources.specs import read_sources, write_sinks
@@ -62,48 +62,49 @@ def _batch(spark, rows):
     return spark.createDataFrame(rows, "k bigint, t int, price int, ok boolean")
 
 
+def _merged(spark, path):
+    return sorted((r["k"], r["t"], r["price"]) for r in read_merged(spark, path, "k", "t").collect())
+
+
 def test_merge_keeps_latest_whatever_the_order_and_is_idempotent(spark, scratch_dir):
     a = [(1, 1, 100, True), (2, 1, 200, True), (3, 5, 300, True)]
     b = [(1, 2, 110, True), (2, 0, 999, True), (4, 1, 400, True), (4, 1, 400, True)]
-    results = []
-    for order in ((a, b), (b, a)):
-        target = os.path.join(scratch_dir, f"t{len(results)}")
-        for i, rows in enumerate(order):
-            merge_latest(spark, target, _batch(spark, rows), "k", "t",
-                         os.path.join(scratch_dir, f"s{len(results)}-{i}"), buckets=3)
-        merge_latest(spark, target, _batch(spark, order[-1]), "k", "t",
-                     os.path.join(scratch_dir, f"s{len(results)}-again"), buckets=3)
-        results.append(sorted((r["k"], r["t"], r["price"]) for r in read_merged(spark, target).collect()))
-    assert results[0] == results[1] == [(1, 2, 110), (2, 1, 200), (3, 5, 300), (4, 1, 400)]
+    for name, order in (("ab", (a, b)), ("ba", (b, a)), ("again", (a, b, a, b, b))):
+        target = os.path.join(scratch_dir, name)
+        for rows in order:
+            merge_latest(spark, target, _batch(spark, rows), "k", "t")
+        assert _merged(spark, target) == [(1, 2, 110), (2, 1, 200), (3, 5, 300), (4, 1, 400)]
 
 
 def test_merge_drops_winners_that_fail_the_filter(spark, scratch_dir):
     target = os.path.join(scratch_dir, "t")
-    keep = F.col("ok")
-    merge_latest(spark, target, _batch(spark, [(1, 1, 10, True), (2, 1, 20, True)]), "k", "t",
-                 os.path.join(scratch_dir, "a"), keep=keep, buckets=2)
-    merge_latest(spark, target, _batch(spark, [(1, 2, 11, False), (3, 1, 30, False)]), "k", "t",
-                 os.path.join(scratch_dir, "b"), keep=keep, buckets=2)
-    assert sorted(r["k"] for r in read_merged(spark, target).collect()) == [2]
-    # An older, complete version arriving late must not bring key 1 back.
-    merge_latest(spark, target, _batch(spark, [(1, 1, 10, True)]), "k", "t",
-                 os.path.join(scratch_dir, "c"), keep=keep, buckets=2)
-    assert sorted(r["k"] for r in read_merged(spark, target).collect()) == [2]
-
-
-def test_merge_resumes_from_a_complete_staging_folder(spark, scratch_dir):
-    target, staging = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "staged")
-    merge_latest(spark, target, _batch(spark, [(1, 1, 10, True)]), "k", "t",
-                 os.path.join(scratch_dir, "first"), buckets=2)
-    # A stopped run left its complete staging output behind: the rerun applies it.
-    from parcelcast.operators.upsert import BUCKET, KEPT, key_bucket_column
-
-    staged = (_batch(spark, [(1, 3, 12, True)]).withColumn(BUCKET, key_bucket_column("k", 2))
-              .withColumn(KEPT, F.lit(True)))
-    staged.write.parquet(staging)
-    merge_latest(spark, target, _batch(spark, [(1, 2, 11, True)]), "k", "t", staging, buckets=2)
-    assert [(r["k"], r["t"]) for r in read_merged(spark, target).collect()] == [(1, 3)]
-    assert not os.path.exists(staging)
+    merge = lambda *rows: merge_latest(spark, target, _batch(spark, rows), "k", "t", keep=F.col("ok"))
+    with pytest.raises(FileNotFoundError):
+        read_merged(spark, target, "k", "t")
+    merge((1, 1, 10, True), (2, 1, 20, True))
+    merge((1, 2, 11, False), (3, 1, 30, False))
+    assert _merged(spark, target) == [(2, 1, 20)]
+    # An older, complete version arriving late must not bring key 1 back, before or after compaction.
+    merge((1, 1, 10, True))
+    assert _merged(spark, target) == [(2, 1, 20)]
+    compact(spark, target, "k", "t")
+    assert _merged(spark, target) == [(2, 1, 20)]
+    merge((1, 1, 10, True), (3, 2, 31, True))
+    assert _merged(spark, target) == [(2, 1, 20), (3, 2, 31)]
+
+
+def test_small_merge_writes_little_and_a_stopped_one_changes_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "t")
+    stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(target) for f in files)
+    merge_latest(spark, target, spark.range(200_000).selectExpr("id k", "1 t", "int(rand(1) * 1e9) price"), "k", "t")
+    before = stored()
+    merge_latest(spark, target, spark.range(50).selectExpr("id * 4000 k", "2 t", "7 price"), "k", "t")
+    assert stored() - before < before / 50
+    stopping = spark.range(50).selectExpr("id k", "3 t", "if(id = 49, raise_error('stop'), 8) price")
+    with pytest.raises(Exception, match="stop"):
+        merge_latest(spark, target, stopping, "k", "t")
+    rows = read_merged(spark, target, "k", "t")
+    assert rows.count() == 200_000 and rows.where("t = 2 and price = 7").count() == 50
 
 
 def test_refresh_rerun_after_stops_matches_one_clean_run(spark, tiny):
