@@ -23,10 +23,8 @@ from parcelcast.llm.rows import annotate, column
 #: Bits per letter class. Latin letters without accents have classes of their own and others share the
 #: rest by hash, so a model never has more than 2**21 triples, whatever the corpus holds.
 BITS = 7
-#: Documents whose scores set the limit for texts in none of the languages.
-CALIBRATION_ROWS = 2_000
-#: Share of those that may lie beyond the limit.
-REJECTED = 0.005
+#: Share of a language's labelled texts that may fit worse than its limit, and the slack added to it in nats per letter.
+REJECTED, SLACK = 0.005, 0.5
 
 _letters: list[np.ndarray] = []
 
@@ -151,8 +149,9 @@ class LanguageModels:
 def train_language_models(documents: DataFrame, language: str = "lang", text: str = "text") -> LanguageModels:
     """Fit one model per language on every document that has one, and set each model's limit.
 
-    The limit is what a few labelled texts of the language hardly ever exceed.
-    The number of languages must be moderate, as every task holds all models.
+    The limit is what all labelled texts that are told to be of the language
+    hardly ever exceed; a second pass over them finds it. The number of
+    languages must be moderate, as every task holds all models.
     """
     counts = count_triples(documents, language, text).toPandas()
     names = sorted(counts["lang"].unique())
@@ -164,13 +163,10 @@ def train_language_models(documents: DataFrame, language: str = "lang", text: st
         unseen[k] = log_p[:, k].min() if len(union) else 0
     models = LanguageModels(names, union.astype(np.uint32), log_p, unseen, np.full(len(names), np.inf))
     if names:
-        some = documents.where(column(language).isNotNull()).select(column(language).alias("lang"), column(text).alias("text"))
-        held = some.limit(CALIBRATION_ROWS).toPandas()
-        batch = pa.array(held["text"], pa.string())
-        best = np.concatenate([models.entropy(part)[0] for part in texts.slices(batch)])
-        for k, name in enumerate(names):
-            own = best[(held["lang"] == name).to_numpy(), k]
-            models.limits[k] = np.quantile(own, 1 - REJECTED) + 0.5 if len(own) else np.inf
+        spoken = documents.where(column(language).isNotNull()).select(column(language).alias("lang"), column(text).alias("text"))
+        told = identify_languages(spoken, models).where("document.lang = lang_pred").groupBy("lang_pred")
+        highest = {r[0]: r[1] for r in told.agg(F.percentile_approx("entropy", 1 - REJECTED)).collect()}
+        models.limits = np.array([highest.get(name, np.inf) + SLACK for name in names])
     return models
 
 
@@ -181,22 +177,23 @@ def identify_languages(
 
     ``lang_pred`` is the language with the lowest cross-entropy per letter, or
     ``und`` for a text that is null or has no letter. ``score`` is its share
-    of the evidence. ``rejected`` is true if even that model fits worse than
+    of the evidence and ``entropy`` its nats per letter (null for ``und``). ``rejected`` is true if even that model fits worse than
     its limit allows, as for a language that none of the models knows, and for ``und``.
     """
     held = documents.sparkSession.sparkContext.broadcast(models)
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())]
+    fields = [T.StructField("lang_pred", T.StringType()), *[T.StructField(c, T.DoubleType()) for c in ("score", "entropy")], T.StructField("rejected", T.BooleanType())]
 
     def start():
         model = held.value
         names = np.array([*model.languages, "und"], dtype=object)
 
         def identify(batch: pa.Array) -> list:
-            pred, score, rejected = [], [], []
+            pred, score, entropy, rejected = [], [], [], []
             for part in texts.slices(batch):
                 if not model.languages:
                     n = len(part.bounds) - 1
-                    pred, score, rejected = [*pred, np.full(n, "und", object)], [*score, np.zeros(n)], [*rejected, np.ones(n, bool)]
+                    pred, score, entropy = [*pred, np.full(n, "und", object)], [*score, np.zeros(n)], [*entropy, np.full(n, np.nan)]
+                    rejected.append(np.ones(n, bool))
                     continue
                 bits, letters = model.entropy(part)
                 known = letters > 0
@@ -204,10 +201,14 @@ def identify_languages(
                 evidence = np.exp(-(bits - bits.min(axis=1, keepdims=True)) * np.minimum(letters, 50)[:, None])
                 pred.append(names[np.where(known, best, len(model.languages))])
                 score.append(np.where(known, 1 / evidence.sum(axis=1), 0.0))
+                entropy.append(np.where(known, bits.min(axis=1), np.nan))
                 rejected.append(~known | (bits.min(axis=1) > model.limits[best]))
             if not pred:
-                return [pa.array([], pa.string()), pa.array([], pa.float64()), pa.array([], pa.bool_())]
-            return [pa.array(np.concatenate(pred), pa.string()), pa.array(np.concatenate(score)), pa.array(np.concatenate(rejected))]
+                return [pa.array([], kind) for kind in (pa.string(), pa.float64(), pa.float64(), pa.bool_())]
+            return [
+                pa.array(np.concatenate(pred), pa.string()), pa.array(np.concatenate(score)),
+                pa.array(np.concatenate(entropy), from_pandas=True), pa.array(np.concatenate(rejected)),
+            ]
 
         return identify
 

@@ -195,6 +195,18 @@ def test_learned_models_hold_out(spark, small):
     assert told.agg(F.avg((F.col("told").cast("int") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_limits_of_languages_come_from_all_their_texts(spark):
+    """Two made-up languages, one after the other in the table, and texts in neither."""
+    speak = lambda letters, seed: "".join(random.Random(seed).choice(letters) for _ in range(300))
+    rows = [(k, speak("abcde ", k), "aa") for k in range(2500)] + [(k, speak("vwxyz ", k), "vv") for k in range(2500, 2600)]
+    spoken = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    models = language_id.train_language_models(spoken)
+    assert models.languages == ["aa", "vv"] and (models.limits < 5).all()
+    others = spark.createDataFrame([(1, speak("ghijklm ", 1)), (2, speak("abcde ", 2)), (3, speak("vwxyz ", 3)), (4, None)], "id long, text string")
+    found = {r.document.id: (r.rejected, r.entropy is None) for r in language_id.identify_languages(others, models).collect()}
+    assert found == {1: (True, False), 2: (False, False), 3: (False, False), 4: (True, True)}
+
+
 def test_learned_models_take_odd_texts_and_empty_tables(spark, corpus):
     labels = spark.createDataFrame([(k, k % 2, k % 2) for k in range(12)], "doc_id long, quality int, toxic int")
     for some in (labels, labels.limit(0)):
