@@ -92,7 +92,7 @@ def model_table(
     only), else on all of ``cleaned``.
     """
     cols = sorted({recipe.KEY, recipe.LABEL, *feature_inputs(features), *keep})
-    narrow = cleaned.select(*cols)
+    narrow = cleaned.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)  # medians, vocabularies and vectors read it
     fit_on = narrow if fit_rows is None else fit_rows.select(*cols)
     pipeline = fit_feature_pipeline(fit_on, features)
     table = (
@@ -100,6 +100,8 @@ def model_table(
         .select(recipe.KEY, recipe.LABEL, "bucket", FEATURES_VECTOR, *keep)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    table.count()
+    narrow.unpersist()
     return ModelTable(pipeline, table)
 
 
