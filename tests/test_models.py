@@ -102,6 +102,38 @@ def test_retrain_on_current_versions_counts_distinct_sales(spark, tiny):
     assert row["n_train"] + row["n_test"] == clean_ids.select("sale_id").distinct().count()
 
 
+def _exact_rmse(cleaned, is_test, fit_rows=None):
+    """Least squares without the price-derived feature, by numpy; ``is_test`` picks the held-out buckets."""
+    stages = fit_feature_pipeline(cleaned if fit_rows is None else fit_rows, recipe.NO_LEAK, vector=False)
+    rows = (stages.transform(cleaned).withColumn("bucket", key_bucket("sale_id"))
+            .select("sale_price", "bucket", FEATURES).toPandas())
+    x = np.column_stack([np.array(rows[FEATURES].tolist()), np.ones(len(rows))])
+    y, held = rows["sale_price"].to_numpy(float), is_test(rows["bucket"].to_numpy())
+    coef, *_ = np.linalg.lstsq(x[~held], y[~held], rcond=None)
+    return float(np.sqrt(np.mean((y[held] - x[held] @ coef) ** 2)))
+
+
+def test_retrained_and_train_only_models_match_exact_least_squares(spark, small):
+    from parcelcast.plans.cleaning import clean_sales
+    from parcelcast.plans.sales import latest_sale
+
+    last = lambda bucket: bucket >= 8000
+    current = clean_sales(latest_sale(spark.read.parquet(f"{small}/house_sales.parquet")), "2024-09-15")
+    retrained = models.retrain_on_corrected_sales(spark, small).collect()[0]["rmse"]
+    assert retrained == pytest.approx(_exact_rmse(current, last), rel=0.01)
+    cleaned = training.cleaned_sales(spark, small)
+    own = cleaned.where(key_bucket("sale_id") < 8000)
+    fitted = models.train_only_statistics_fit(spark, small).collect()[0]["rmse"]
+    assert fitted == pytest.approx(_exact_rmse(cleaned, last, own), rel=0.01)
+
+
+def test_each_fold_matches_exact_least_squares(spark, small):
+    cleaned = training.cleaned_sales(spark, small)
+    found = {r["fold"]: r["rmse"] for r in models.cross_validated_rmse(spark, small).collect()}
+    for fold in (0, 3):
+        assert found[fold] == pytest.approx(_exact_rmse(cleaned, lambda bucket: bucket // 2000 == fold), rel=0.01)
+
+
 def test_saved_pipeline_scores_identically_and_needs_no_label(spark, tiny):
     row = tracking.persist_and_reload_model(spark, tiny).collect()[0]
     assert row["rows"] > 0 and row["identical"] == row["rows"]

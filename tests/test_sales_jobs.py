@@ -57,3 +57,13 @@ def test_build_features_on_odd_tables(spark, odd):
 def test_profile_matches_sql(spark, small):
     out = sales.data_quality_profile(spark, small)
     assert assert_same_rows(out, small, sales.DATA_QUALITY_PROFILE_SQL) == 23
+
+
+def test_cleaned_sales_are_the_complete_rows_with_their_age(spark, tiny):
+    from parcelcast.plans.cleaning import preprocess_sales
+
+    raw = spark.read.parquet(f"{tiny}/house_sales.parquet").toPandas()
+    want = raw.dropna(subset=["garage_cars", "garage_area", "total_bsmt_sf"])
+    got = preprocess_sales(spark, tiny).select("sale_id", "ingested_at", "sale_price", "Age").toPandas()
+    rows = lambda df, age: sorted(zip(df["sale_id"], df["ingested_at"], df["sale_price"], age))
+    assert rows(got, got["Age"]) == rows(want, 2024.0 - want["year_built"])
