@@ -46,9 +46,8 @@ def unseen_tests(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     """Cut passages of benchmark items; drop documents of which nothing is left."""
     marked = decontaminate.find_benchmark_words(docs, table(spark, tables, "benchmark"))
     clean = decontaminate.remove_hits(marked)
-    return clean.where(F.col("was_clean") | F.rlike("text", F.lit("\\w"))).drop("was_clean").withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-    )
+    left = clean.where(F.col("was_clean") | F.rlike("text", F.lit(decontaminate.WORD_CHARACTER))).drop("was_clean")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -20,6 +20,8 @@ from parcelcast.llm.rows import annotate, column, stored
 WINDOW = 10
 #: Bytes of test items whose windows the tasks hold at once; a larger test set takes several passes.
 ITEM_BYTES = 16 << 20
+#: Pattern of a character that belongs to a word: ASCII letters and digits, and everything outside ASCII.
+WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 FIELDS = [
     T.StructField("n_words", T.LongType()),

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from parcelcast.llm import (
     components, decontaminate, jaccard_join, language_id, line_dedup, packing, quality_model, quality_rules, sharding, texts,
     toxicity, url_filter,
@@ -77,6 +78,16 @@ def test_benchmark_words_match_brute_force(spark, corpus):
     assert decontaminate.find_benchmark_words(corpus, benchmark.limit(0)).where(F.size("hits") > 0).isEmpty()
 
 
+def test_only_the_benchmark_passage_is_cut_in_any_script(spark, tmp_path):
+    """Made-up texts: what stands around the passage stays, whatever its letters; nothing stays of the passage alone."""
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    around = {1: "Это чистый текст. ", 2: "这是干净的文字。 ", 3: "هذا نص نظيف ", 4: "clean text ", 5: "... _ "}
+    docs = spark.createDataFrame([(k, t + item, 0) for k, t in around.items()], "doc_id long, text string, n_chars int")
+    left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.unseen_tests(spark, docs, str(tmp_path)).collect()}
+    assert left == {k: (around[k], len(around[k])) for k in (1, 2, 3, 4)}
+
+
 def test_shards_hold_every_row_once_in_random_order(spark, corpus):
     dealt = sharding.shuffle_into_shards(corpus, 3, bucket_bytes=500).cache()
     rows = dealt.collect()
