@@ -17,6 +17,17 @@ from parcelcast.llm.rows import column, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Patterns of HTML: the rest of a start tag, whose quoted values may hold ``>``; an attribute with a value;
+#: and a value with or without quotes, as the only group.
+TAG_END = r"""\b(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+>"""
+ATTRIBUTE = r"""[^\s"'>/=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)"""
+QUOTED = r"""["']?((?<=")[^"]*|(?<=')[^']*|(?<!["']).*)"""
+#: Signs of addresses that HTML may write as entities; the ampersand is last, so that nothing is decoded twice.
+ENTITIES = {
+    "/": "sol|#0*47|#x0*2f", ":": "colon|#0*58|#x0*3a", "?": "quest|#0*63|#x0*3f", "=": "equals|#0*61|#x0*3d",
+    "'": "apos|#0*39|#x0*27", '"': "quot|#0*34|#x0*22", "&": "amp|#0*38|#x0*26",
+}
+
 
 class Rule(NamedTuple):
     """A decision (``allow`` or ``block``) for a host with its subdomains, below a path."""
@@ -64,19 +75,67 @@ def address(url: Column) -> Column:
     )
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a start tag's first attribute of that name; empty without one."""
+    listed = F.regexp_extract_all(tag, F.lit(ATTRIBUTE), F.lit(0))
+    own = F.get(F.filter(listed, lambda x: F.rlike(x, F.lit(rf"(?i)^{name}\s*="))), F.lit(0))
+    value = F.regexp_extract(own, r"(?s)=\s*" + QUOTED, 1)
+    for sign, names in ENTITIES.items():
+        value = F.regexp_replace(value, f"(?i)&({names});", sign)
+    return F.coalesce(value, F.lit(""))
+
+
+def resolve_link(link: Column, page: Column) -> Column:
+    """The whole address that a link on a page leads to, without ``.`` and ``..`` in its path."""
+    link = F.regexp_replace(link, r"^\s+|\s+$|[\t\r\n]", "")
+    site = F.regexp_extract(page, "(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(url_path(page), "(?s)^(.*/)", 1)
+    whole = (
+        F.when(F.rlike(link, F.lit("(?i)^[a-z][a-z0-9+.-]*:")), link)
+        .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(page, "(?s)^(.*?:)//", 1), link))
+        .when(F.startswith(link, F.lit("/")), F.concat(site, link))
+        .when(F.startswith(link, F.lit("?")), F.concat(site, url_path(page), link))
+        .when((link == "") | F.startswith(link, F.lit("#")), page)
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
+    )
+    steps = F.split(F.regexp_replace(url_path(whole), r"(/\.\.?)$", "$1/"), "/")
+    path = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    plain = F.concat(
+        F.regexp_extract(whole, "(?s)^(.*?://[^/?#]*)", 1), F.array_join(path, "/"),
+        F.regexp_extract(whole, "(?s)^.*?://[^?#]*(.*)", 1),
+    )
+    return F.when(F.rlike(url_path(whole), F.lit(r"/\.\.?(/|$)")), plain).otherwise(whole)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Redirects and canonical links that pages declare: columns ``source`` and ``target``.
 
-    Reads ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``.
-    Targets without a scheme and host are left out, as are nulls.
+    Reads ``<link rel="canonical">`` and ``<meta http-equiv="refresh">`` with
+    their attributes in any order. Relative targets are resolved against the
+    page's ``<base>`` or own address. Pages without ``://`` in their address
+    and targets that are no web addresses are left out, as are nulls.
     """
-    tags = F.regexp_extract_all(column(html), F.lit("(?i)<link[^>]*rel=[\"']?canonical[^>]*>"), F.lit(0))
-    canonical = F.transform(tags, lambda tag: F.regexp_extract(tag, "(?i)href=[\"']?([^\"'\\s>]+)", 1))
-    refresh = F.regexp_extract_all(
-        column(html), F.lit("(?i)<meta[^>]*http-equiv=[\"']?refresh[^>]*url=[\"']?([^\"'\\s>]+)")
+    tags = F.filter(
+        F.regexp_extract_all(column(html), F.lit("(?i)<(?:link|meta)" + TAG_END), F.lit(0)),
+        lambda tag: F.rlike(tag, F.lit("(?i)canonical|refresh")),
+    )
+    found = pages.where(F.contains(column(url), F.lit("://"))).select(
+        column(url).alias("source"), F.regexp_extract(column(html), "(?i)<base" + TAG_END, 0).alias("base"), F.explode(tags).alias("tag")
+    )
+    tag = F.col("tag")
+    canonical = F.rlike(tag, F.lit("(?i)^<link")) & F.rlike(_attribute(tag, "rel"), F.lit(r"(?i)(^|\s)canonical(\s|$)"))
+    refresh = F.rlike(tag, F.lit("(?i)^<meta")) & F.rlike(_attribute(tag, "http-equiv"), F.lit(r"(?i)^\s*refresh\s*$"))
+    link = F.when(canonical, _attribute(tag, "href")).when(
+        refresh, F.regexp_extract(_attribute(tag, "content"), r"(?is)^\s*[\d.]*[;,\s]*(?:url\s*=\s*)?" + QUOTED, 1)
     )
-    found = pages.select(column(url).alias("source"), F.explode(F.concat(canonical, refresh)).alias("target"))
-    return found.where(F.col("source").isNotNull() & F.contains("target", F.lit("://")))
+    found = found.select("source", _attribute(F.col("base"), "href").alias("base"), link.alias("link")).where("link <> ''")
+    found = found.select("source", resolve_link(F.col("base"), F.col("source")).alias("base"), "link")
+    found = found.select("source", resolve_link(F.col("link"), F.col("base")).alias("target"))
+    return found.where(F.rlike("target", F.lit("^[^:/?#]+://")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:

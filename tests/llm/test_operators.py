@@ -129,6 +129,27 @@ def test_blocks_reach_aliases_and_explicit_allows_win(spark):
     assert found == {1: ("bad/", "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: ("good.bad/", "allow")}
 
 
+def test_links_of_pages_are_found_in_any_form(spark):
+    """Made-up pages: relative targets, attributes in any order, entities, and tags that are no links."""
+    page = "http://a.io/en/x?q"
+    html = {
+        '<link rel="canonical" href="/de/x">': "http://a.io/de/x",
+        "<LINK HREF='//b.io/x' data-a='>' REL='nofollow canonical'/>": "http://b.io/x",
+        "<link rel=canonical href=../de/./y>": "http://a.io/de/y",
+        '<link href="z" rel="canonical">': "http://a.io/en/z",
+        '<link rel="canonical" href="?id=1&amp;p=2">': "http://a.io/en/x?id=1&p=2",
+        '<base href="/fr/"><link rel="canonical" href="z">': "http://a.io/fr/z",
+        """<meta content="0; URL='https://c.io/1'" http-equiv="refresh">""": "https://c.io/1",
+        '<meta http-equiv=refresh content="5;url=/2">': "http://a.io/2",
+        '<meta http-equiv="refresh" content="30">': None,
+        '<link rel="stylesheet" href="/canonical.css"><meta name="refresh" content="0;url=/no">': None,
+        '<link rel="canonical" href="mailto:x@a.io">': None,
+    }
+    pages = spark.createDataFrame([(page, h) for h in html] + [("no address", next(iter(html))), (None, None)], "url string, html string")
+    found = [tuple(r) for r in url_filter.page_links(pages).collect()]
+    assert sorted(found) == sorted((page, target) for target in html.values() if target)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(1, k) for k in range(2, 30)] + [(7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
