@@ -17,6 +17,8 @@ from parcelcast.llm.rows import column, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Parameters of a query that tell where a visitor came from and never choose the page.
+TRACKING = "utm_[^=]*|gclid|gclsrc|dclid|gbraid|wbraid|fbclid|msclkid|yclid|twclid|ttclid|igshid|mc_cid|mc_eid"
 #: Patterns of HTML: the rest of a start tag, whose quoted values may hold ``>``; an attribute with a value;
 #: and a value with or without quotes, as the only group.
 TAG_END = r"""\b(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+>"""
@@ -68,10 +70,17 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
+def url_query(url: Column) -> Column:
+    """The query of an address from its ``?`` on, without tracking parameters; empty if none is left."""
+    parts = F.split(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), "&")
+    kept = F.filter(parts, lambda part: (part != "") & ~F.rlike(part, F.lit(f"(?i)^({TRACKING})(=|$)")))
+    return F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise("")
+
+
 def address(url: Column) -> Column:
-    """What servers treat as one address: no scheme, ``www.`` or ``m.``, query, fragment, final slash or ``.html``."""
+    """What servers treat as one address: no scheme, ``www.`` or ``m.``, tracking parameters, fragment, final slash or ``.html``."""
     return F.concat(
-        F.regexp_replace(url_host(url), "^(www|m)\\.", ""), F.regexp_replace(url_path(url), "(/|\\.html?)$", "")
+        F.regexp_replace(url_host(url), "^(www|m)\\.", ""), F.regexp_replace(url_path(url), "(/|\\.html?)$", ""), url_query(url)
     )
 
 

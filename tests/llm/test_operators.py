@@ -120,7 +120,7 @@ def test_rule_order_never_changes_the_verdict(corpus):
 
 def test_blocks_reach_aliases_and_explicit_allows_win(spark):
     pages = spark.createDataFrame(
-        [(1, "http://a.bad/x"), (2, "https://b.io/1"), (3, "http://c.io/2?q"), (4, "no address"), (5, None), (6, "http://d.io/"), (7, "http://good.bad/y"), (2, "https://b.io/1")],
+        [(1, "http://a.bad/x"), (2, "https://b.io/1"), (3, "http://c.io/2?utm_source=q"), (4, "no address"), (5, None), (6, "http://d.io/"), (7, "http://good.bad/y"), (2, "https://b.io/1")],
         "page_id long, url string",
     )
     links = spark.createDataFrame([("https://b.io/1", "http://a.bad/x"), ("http://c.io/2", "http://b.io/1"), ("http://d.io", "http://a.bad/z"), ("http://d.io", "http://good.bad/y")], "source string, target string")
@@ -129,6 +129,14 @@ def test_blocks_reach_aliases_and_explicit_allows_win(spark):
     assert found == {1: ("bad/", "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: ("good.bad/", "allow")}
 
 
+def test_pages_that_differ_in_an_id_are_no_aliases(spark):
+    urls = ["http://c.io/view?id=1", "http://c.io/view?id=2", "http://www.c.io/view?utm_source=a&id=1&fbclid=b#c", "http://c.io/view", "http://c.io/view?q"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    links = spark.createDataFrame([(urls[0], "http://a.bad/x")], "source string, target string")
+    found = url_filter.judge_urls(pages, links, [url_filter.Rule("block", "bad", "/")])
+    assert {r.document.page_id for r in found.where("verdict = 'block'").collect()} == {0, 2}
+
+
 def test_links_of_pages_are_found_in_any_form(spark):
     """Made-up pages: relative targets, attributes in any order, entities, and tags that are no links."""
     page = "http://a.io/en/x?q"
