@@ -86,12 +86,15 @@ class ToxicityModel:
         return -np.diff(np.concatenate([np.ones((n, 1)), above, np.zeros((n, 1))], axis=1), axis=1)
 
 
-def fit_ordinal(row: np.ndarray, at: np.ndarray, value: np.ndarray, grade: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(
+    row: np.ndarray, at: np.ndarray, value: np.ndarray, grade: np.ndarray, times: np.ndarray, n_words: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of a cumulative-link model, by gradient steps with momentum.
 
     ``row``, ``at`` and ``value`` list the filled cells of the table of texts and words.
+    Each text counts ``times`` times.
     """
-    n = max(len(grade), 1)
+    n = max(times.sum(), 1)
     weights = np.zeros(n_words)
     thresholds = np.arange(1.0, GRADES + 1)
     above = grade[:, None] > np.arange(GRADES)[None, :]
@@ -99,7 +102,7 @@ def fit_ordinal(row: np.ndarray, at: np.ndarray, value: np.ndarray, grade: np.nd
     for step in range(1, STEPS + 1):
         total = np.bincount(row, value * weights[at], len(grade))
         p = 1 / (1 + np.exp(thresholds[None, :] - total[:, None]))
-        error = p - above
+        error = (p - above) * times[:, None]
         slopes = (np.bincount(at, value * error.sum(axis=1)[row], n_words) / n + DECAY * weights, -error.sum(axis=0) / n)
         for k, (parameter, slope) in enumerate(zip((weights, thresholds), slopes, strict=True)):
             memory[k] = 0.9 * memory[k] + 0.1 * slope
@@ -147,9 +150,14 @@ def train_toxicity_model(
     toxic[row] = found["toxic"].to_numpy()
     if not toxic.any():
         return harmless
-    borders = np.quantile(strong[toxic == 1], [k / GRADES for k in range(1, GRADES)])
+    # Texts without a weighted word are alike but for their label: one row for each label stands for all of them.
+    read = {r[0]: r[1] for r in own.select("key", "toxic").distinct().groupBy("toxic").count().collect()}
+    silent = [read.get(label, 0) - int((toxic == label).sum()) for label in (0, 1)]
+    times = np.append(np.ones(len(ids)), silent)
+    toxic, strong = np.append(toxic, [0, 1]), np.append(strong, [0, 0])
+    borders = np.quantile(np.repeat(strong, times.astype(int) * toxic), [k / GRADES for k in range(1, GRADES)])
     grade = toxic * (1 + np.searchsorted(borders, strong, side="left"))
-    weights, thresholds = fit_ordinal(row, at, np.log1p(n), grade, len(words))
+    weights, thresholds = fit_ordinal(row, at, np.log1p(n), grade, times, len(words))
     return ToxicityModel(words, weights, thresholds)
 
 

@@ -235,6 +235,16 @@ def test_learned_models_hold_out(spark, small):
     assert told.agg(F.avg((F.col("told").cast("int") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_texts_without_telling_words_count_in_the_toxicity_fit(spark):
+    """Made-up texts: most harmless ones hold no telling word, so a text without one is harmless."""
+    rows = [(k, "common text" + (" vile" if k < 30 else " kind" if k < 60 else ""), int(k < 30)) for k in range(330)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    found = toxicity.grade_toxicity(labelled, model)
+    assert found.where("toxic <> (document.toxic = 1)").isEmpty()
+    assert found.where("document.doc_id >= 60 and toxic_p > 0.1").isEmpty()
+
+
 def test_limits_of_languages_come_from_all_their_texts(spark):
     """Two made-up languages, one after the other in the table, and texts in neither."""
     speak = lambda letters, seed: "".join(random.Random(seed).choice(letters) for _ in range(300))
