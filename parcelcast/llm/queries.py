@@ -1,7 +1,7 @@
 """The operators as jobs over a folder of corpus tables.
 
 Each job takes ``(spark, tables)``, reads whole tables (``documents``,
-``pages``, ``benchmark``, ``labels``) and returns one row per document, page or piece.
+``pages``, ``embeddings``, ``benchmark``, ``labels``) and returns rows per document, page, vector or piece.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.llm import (
-    decontaminate, jaccard_join, language_id, line_dedup, packing, quality_model, quality_rules, sharding, toxicity, url_filter,
+    decontaminate, jaccard_join, language_id, line_dedup, packing, page_text, quality_model, quality_rules, sharding, toxicity,
+    url_filter, whitening,
 )
 from parcelcast.llm.rows import table
 
@@ -69,3 +70,13 @@ def toxic_texts(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Classes of near-duplicate documents and the number of links of each document."""
     return jaccard_join.duplicate_classes(table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The first whitened coordinates of every embedding."""
+    return whitening.whitened_embeddings(table(spark, tables, "embeddings"))
+
+
+def article_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(table(spark, tables, "pages"))
