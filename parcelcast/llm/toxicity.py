@@ -22,8 +22,10 @@ from parcelcast.llm.rows import annotate, column, stored
 
 #: Most labelled documents that a model is fitted on.
 TRAINING_ROWS = 20_000
-#: Most words that have a weight.
-WORDS = 2_000
+#: Near copies of a labelled text share one of ``BANDS`` marks, each made of the least of ``MINIMA`` scrambled shingle hashes.
+BANDS, MINIMA, SHINGLE = 6, 3, 5
+#: Shorter texts, in words, recur without being copied.
+SHORT = 10
 #: Fewest labelled documents that a word stands in.
 LEAST_DOCUMENTS = 5
 #: How many times as often a word must stand in toxic texts as in others, or the reverse, to have a weight.
@@ -49,6 +51,35 @@ def word_parts(part: texts.Slice, table: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([found.row, found.row[at]]), np.concatenate([found.hash, stems])
 
 
+def _copy_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``BANDS`` marks for each labelled text of ``SHORT`` words or more. Near copies with the same label share at least one, almost surely."""
+    table = texts.byte_classes("alnum", fold_case=True)
+    salts = texts.mixed(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+    for batch in batches:
+        for part in texts.slices(batch.column(2)):
+            found, n_rows = texts.words(part, table), len(part.bounds) - 1
+            row, shingle = texts.distinct(*texts.shingles(found, n_rows, SHINGLE))
+            long = np.bincount(found.row, minlength=n_rows)[row] >= SHORT
+            row, shingle = row[long], shingle[long]
+            if not len(row):
+                continue
+            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            at = pa.array(row[first] + part.first)
+            label = batch.column(1).take(at).to_numpy().astype(np.uint64)
+            for band in range(BANDS):
+                mark = label + np.uint64(2 * band)
+                for salt in salts[band * MINIMA : (band + 1) * MINIMA]:
+                    mark = texts.mixed(mark + np.minimum.reduceat(texts.mixed(shingle * salt), first))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(mark.view(np.int64))], ["id", "mark"])
+
+
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """One text of each group of near copies with the same label, from columns ``id``, ``toxic`` and ``text``."""
+    marks = labelled.mapInArrow(_copy_marks, "id long, mark long")
+    first = marks.groupBy("mark").agg(F.min("id").alias("first"))
+    return labelled.join(marks.join(first, "mark").where("id <> first").select("id").distinct(), "id", "left_anti")
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each distinct word and word beginning of each labelled text."""
     table = texts.byte_classes("alnum", fold_case=True)
@@ -112,47 +143,48 @@ def fit_ordinal(
     return weights, thresholds
 
 
+def telling_words(cells: DataFrame, bad: int, good: int) -> DataFrame:
+    """The rows of ``cells`` whose word stands much more often in one kind of text; ``bad`` says whether in toxic ones."""
+    rate = lambda n, total: (n + 0.5) / (total + 1)
+    told = cells.groupBy("word").agg(F.sum("toxic").alias("in_bad"), F.sum(1 - F.col("toxic")).alias("in_good"))
+    lean = F.log(rate(F.col("in_bad"), bad) / rate(F.col("in_good"), good))
+    chosen = told.where((F.col("in_bad") + F.col("in_good") >= LEAST_DOCUMENTS) & (F.abs(lean) > math.log(TELLING)))
+    return cells.join(chosen.select("word", (lean > 0).alias("bad")), "word").select("id", "toxic", "word", "n", "bad")
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", rows: int = TRAINING_ROWS
 ) -> ToxicityModel:
     """Fit a model on at most ``rows`` labelled documents, chosen by the hash of their key.
 
-    ``labels`` has ``key`` and ``toxic`` (0 or 1; others are left out). Toxic
+    ``labels`` has ``key`` and ``toxic`` (0 or 1; others are left out); a key
+    with both labels is toxic. Of near copies with the same label only one is
+    read, so that much copied texts don't decide which words tell. Toxic
     documents are graded into equal parts by how many telling words they hold.
     Without toxic documents that hold such words nothing is toxic.
     """
-    chosen = labels.where(column("toxic").isin(0, 1)).select(column(key).alias("key"), column("toxic").cast("int").alias("toxic"))
-    chosen = chosen.dropDuplicates(["key"]).orderBy(F.xxhash64("key"), "key").limit(rows)
+    chosen = labels.where(column("toxic").isin(0, 1)).groupBy(column(key).alias("key")).agg(F.max(column("toxic").cast("int")).alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("key"), "key").limit(rows)
     own = documents.select(column(key).alias("key"), column(text).alias("text")).join(F.broadcast(chosen), "key")
-    cells = stored(
-        own.select(F.xxhash64("key").alias("id"), "toxic", "text").mapInArrow(_word_counts, "id long, toxic int, word long, n int")
-    )
-    totals = {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
+    own = stored(without_copies(stored(own.select(F.xxhash64("key").alias("id"), "toxic", "text"))))
+    cells = stored(own.mapInArrow(_word_counts, "id long, toxic int, word long, n int"))
+    totals = {r[0]: r[1] for r in own.groupBy("toxic").agg(F.countDistinct("id")).collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     harmless = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES, 10.0))
     if not bad:
         return harmless
-    rate = lambda n, total: (n + 0.5) / (total + 1)
-    told = cells.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    lean = F.log(rate(F.col("bad"), bad) / rate(F.col("good"), good))
-    vocabulary = (
-        told.where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS).withColumn("lean", lean)
-        .where(F.abs("lean") > math.log(TELLING))
-        .orderBy(F.desc(F.abs("lean") * F.sqrt(F.col("bad") + F.col("good"))), "word").limit(WORDS)
-    )
-    found = cells.join(F.broadcast(vocabulary.select("word", "lean")), "word").select("id", "toxic", "word", "n", "lean").toPandas()
+    found = telling_words(cells, bad, good).toPandas()
     words = np.unique(found["word"].to_numpy().view(np.uint64))
     at = np.searchsorted(words, found["word"].to_numpy().view(np.uint64))
     ids, row = np.unique(found["id"].to_numpy(), return_inverse=True)
     n = found["n"].to_numpy(float)
-    strong = np.bincount(row, n * (found["lean"].to_numpy() > 0), len(ids))
+    strong = np.bincount(row, n * found["bad"].to_numpy(), len(ids))
     toxic = np.zeros(len(ids), int)
     toxic[row] = found["toxic"].to_numpy()
     if not toxic.any():
         return harmless
     # Texts without a weighted word are alike but for their label: one row for each label stands for all of them.
-    read = {r[0]: r[1] for r in own.select("key", "toxic").distinct().groupBy("toxic").count().collect()}
-    silent = [read.get(label, 0) - int((toxic == label).sum()) for label in (0, 1)]
+    silent = [totals.get(label, 0) - int((toxic == label).sum()) for label in (0, 1)]
     times = np.append(np.ones(len(ids)), silent)
     toxic, strong = np.append(toxic, [0, 1]), np.append(strong, [0, 0])
     borders = np.quantile(np.repeat(strong, times.astype(int) * toxic), [k / GRADES for k in range(1, GRADES)])
