@@ -73,11 +73,14 @@ def _copy_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(mark.view(np.int64))], ["id", "mark"])
 
 
-def without_copies(labelled: DataFrame) -> DataFrame:
-    """One text of each group of near copies with the same label, from columns ``id``, ``toxic`` and ``text``."""
-    marks = labelled.mapInArrow(_copy_marks, "id long, mark long")
+def copied_texts(labelled: DataFrame) -> DataFrame:
+    """Keys ``id`` of all but one text of each group of near copies with the same label.
+
+    ``labelled`` has columns ``id``, ``toxic`` and ``text``.
+    """
+    marks = stored(labelled.mapInArrow(_copy_marks, "id long, mark long"))
     first = marks.groupBy("mark").agg(F.min("id").alias("first"))
-    return labelled.join(marks.join(first, "mark").where("id <> first").select("id").distinct(), "id", "left_anti")
+    return marks.join(first, "mark").where("id <> first").select("id").distinct()
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +147,15 @@ def fit_ordinal(
 
 
 def telling_words(cells: DataFrame, bad: int, good: int) -> DataFrame:
-    """The rows of ``cells`` whose word stands much more often in one kind of text; ``bad`` says whether in toxic ones."""
+    """The rows of ``cells`` whose word stands much more often in one kind of text; ``bad`` says whether in toxic ones.
+
+    There are at most as many such words as cells divided by ``LEAST_DOCUMENTS``, whatever the size of the corpus.
+    """
     rate = lambda n, total: (n + 0.5) / (total + 1)
     told = cells.groupBy("word").agg(F.sum("toxic").alias("in_bad"), F.sum(1 - F.col("toxic")).alias("in_good"))
     lean = F.log(rate(F.col("in_bad"), bad) / rate(F.col("in_good"), good))
     chosen = told.where((F.col("in_bad") + F.col("in_good") >= LEAST_DOCUMENTS) & (F.abs(lean) > math.log(TELLING)))
-    return cells.join(chosen.select("word", (lean > 0).alias("bad")), "word").select("id", "toxic", "word", "n", "bad")
+    return cells.join(F.broadcast(chosen.select("word", (lean > 0).alias("bad"))), "word").select("id", "toxic", "word", "n", "bad")
 
 
 def train_toxicity_model(
@@ -164,11 +170,12 @@ def train_toxicity_model(
     Without toxic documents that hold such words nothing is toxic.
     """
     chosen = labels.where(column("toxic").isin(0, 1)).groupBy(column(key).alias("key")).agg(F.max(column("toxic").cast("int")).alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("key"), "key").limit(rows)
-    own = documents.select(column(key).alias("key"), column(text).alias("text")).join(F.broadcast(chosen), "key")
-    own = stored(without_copies(stored(own.select(F.xxhash64("key").alias("id"), "toxic", "text"))))
-    cells = stored(own.mapInArrow(_word_counts, "id long, toxic int, word long, n int"))
-    totals = {r[0]: r[1] for r in own.groupBy("toxic").agg(F.countDistinct("id")).collect()}
+    chosen = chosen.orderBy(F.xxhash64("key"), "key").limit(rows).select(F.xxhash64("key").alias("id"), "toxic")
+    own = documents.select(F.xxhash64(column(key)).alias("id"), column(text).alias("text"))
+    read = lambda keys: own.join(F.broadcast(keys), "id").select("id", "toxic", "text")
+    originals = stored(chosen.join(copied_texts(read(chosen)), "id", "left_anti"))
+    cells = stored(read(originals).mapInArrow(_word_counts, "id long, toxic int, word long, n int"))
+    totals = {r[0]: r[1] for r in own.join(F.broadcast(originals), "id").groupBy("toxic").agg(F.countDistinct("id")).collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     harmless = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES, 10.0))
     if not bad:
