@@ -143,3 +143,14 @@ def utc_wall_clock(spark: SparkSession, col: Column | str) -> Column:
     """Shift a timestamp so that session-zone field extraction yields its UTC fields."""
     c = F.col(col) if isinstance(col, str) else col
     return F.to_utc_timestamp(c, session_time_zone(spark))
+
+
+def utc_date(column: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit(_dt.date(1970, 1, 1)), days)
+
+
+def month_number(year: Column, month: Column) -> Column:
+    """Months counted through the years, so that a difference is a number of months."""
+    return year * 12 + month - 1

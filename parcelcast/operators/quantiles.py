@@ -56,6 +56,7 @@ def lower_quantiles(
     p: float = 0.5,
     by: Sequence[str] = (),
     partitions: int | None = None,
+    spare: int = 0,
 ) -> DataFrame:
     """Exact lower ``p``-quantile of each column, per group of ``by``.
 
@@ -68,6 +69,9 @@ def lower_quantiles(
     which a double would round beyond 2^53, and else a double. The value counts are dealt to
     ``partitions`` ranges, by default the session's shuffle partitions. They
     are written to the checkpoint folder, so that each range keeps its number.
+
+    With ``spare`` the rank is ``ceil(p * (n + spare))``, as margins that are to
+    hold for further values need it; groups with fewer values are absent.
     """
     if not 0.0 < p <= 1.0:
         raise ValueError("p must lie in (0, 1]")
@@ -85,7 +89,7 @@ def lower_quantiles(
     holding = (
         shares.withColumn("n", F.sum("share").over(group))
         .withColumn("before", F.sum("share").over(upto) - F.col("share"))
-        .withColumn("k", F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(p))).cast("long"))
+        .withColumn("k", F.greatest(F.lit(1).cast("long"), F.ceil((F.col("n") + spare) * F.lit(repr(p)).cast("decimal(18,17)")).cast("long")))
         .where((F.col("before") < F.col("k")) & (F.col("before") + F.col("share") >= F.col("k")))
         .drop("share")
     )

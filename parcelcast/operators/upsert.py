@@ -1,57 +1,23 @@
 """Merge batches into a Parquet table that keeps one latest row per key.
 
-A merge only adds: it writes the batch's latest row per key as a new part of
-the table, so its cost follows the size of the batch and not of the table.
-Readers take the latest row per key over all parts. The result depends neither
-on the order of the batches nor on how often one is merged, and a part whose
-write was stopped is never read.
-
-:func:`compact` folds all parts into one, which then is read without any
-aggregation. Run it from time to time, in the job that also merges. Parts that
-it replaced stay until the owner of the storage removes them, so a DataFrame
-read earlier keeps its files.
+A merge appends the batch's latest row per key, so its cost follows the size
+of the batch and not of the table; readers take the latest row per key. The
+result depends neither on the order of the batches nor on how often one is
+merged, and a merge that was stopped adds nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.operators.dedup import latest_per_key
-from parcelcast.sources.versions import complete_folders
+from parcelcast.sources.stored import read_stored
 
 KEPT = "key_kept"
 
 
-def _number(part: str) -> int:
-    return int(part.rsplit("/", 1)[-1].split("-")[1])
-
-
-def _parts(spark: SparkSession, path: str) -> list[str]:
-    """The newest compacted part and all that were merged after it."""
-    found = complete_folders(spark, path, "part-*")
-    whole = [k for k, part in enumerate(found) if part.endswith("-whole")]
-    return found[whole[-1]:] if whole else found
-
-
-def _add_part(spark: SparkSession, rows: DataFrame, path: str, kind: str) -> None:
-    number = max(map(_number, _parts(spark, path)), default=0) + 1
-    rows.write.parquet(f"{path.rstrip('/')}/part-{number:010d}-{uuid.uuid4().hex}-{kind}")
-
-
-def _latest(spark: SparkSession, path: str, key: str, order: str) -> DataFrame:
-    parts = _parts(spark, path)
-    if not parts:
-        raise FileNotFoundError(f"nothing has been merged into {path}")
-    rows = spark.read.parquet(*parts)
-    return rows if len(parts) == 1 else latest_per_key(rows, key, order)
-
-
-def merge_latest(
-    spark: SparkSession, path: str, batch: DataFrame, key: str, order: str, keep: Column | None = None
-) -> None:
+def merge_latest(path: str, batch: DataFrame, key: str, order: str, keep: Column | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` by ``key``; the latest ``order`` wins.
 
     A latest row for which ``keep`` does not hold stays stored as a marker:
@@ -59,14 +25,9 @@ def merge_latest(
     its key back.
     """
     kept = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
-    _add_part(spark, latest_per_key(batch.withColumn(KEPT, kept), key, order), path, "batch")
-
-
-def compact(spark: SparkSession, path: str, key: str, order: str) -> None:
-    """Write the latest row of every key as one part, which replaces all parts before it."""
-    _add_part(spark, _latest(spark, path, key, order), path, "whole")
+    latest_per_key(batch.withColumn(KEPT, kept), key, order).write.mode("append").parquet(path)
 
 
 def read_merged(spark: SparkSession, path: str, key: str, order: str) -> DataFrame:
     """The latest row of every key, without the keys whose latest row is not kept."""
-    return _latest(spark, path, key, order).where(F.col(KEPT)).drop(KEPT)
+    return latest_per_key(read_stored(spark, path), key, order).where(F.col(KEPT)).drop(KEPT)

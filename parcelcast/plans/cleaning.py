@@ -21,7 +21,7 @@ from parcelcast.functions.columns import (
 )
 from parcelcast.plans import recipe
 from parcelcast.plans.catalog import read_table, shared_dir
-from parcelcast.sources.versions import read_version, write_version
+from parcelcast.sources.stored import replace_table
 
 
 def prepare_sales(df: DataFrame, process_date: str | _dt.date) -> DataFrame:
@@ -49,12 +49,11 @@ def preprocess_job(
 ) -> DataFrame:
     """Clean ``raw`` and replace the Parquet table at ``cleaned_path``; returns it read back.
 
-    The new table takes over once it is complete. A stopped run leaves the old
-    one in place, and a second run leaves exactly one copy of each cleaned row.
+    A run that fails while it computes leaves the old table in place, and a
+    second run leaves exactly one copy of each cleaned row.
     """
-    cleaned = clean_sales(raw, process_date)
-    write_version(cleaned, cleaned_path)
-    return read_version(spark, cleaned_path)
+    replace_table(clean_sales(raw, process_date), cleaned_path)
+    return spark.read.parquet(cleaned_path)
 
 
 def environment_root(spark: SparkSession, tables_dir: str) -> str:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.operators.upsert import compact, merge_latest, read_merged
+from parcelcast.operators.upsert import merge_latest, read_merged
 from parcelcast.plans import refresh
 from parcelcast.sources.csv import read_csv, write_csv
 from parcelcast.sources.specs import read_sources, write_sinks
@@ -72,23 +72,21 @@ def test_merge_keeps_latest_whatever_the_order_and_is_idempotent(spark, scratch_
     for name, order in (("ab", (a, b)), ("ba", (b, a)), ("again", (a, b, a, b, b))):
         target = os.path.join(scratch_dir, name)
         for rows in order:
-            merge_latest(spark, target, _batch(spark, rows), "k", "t")
+            merge_latest(target, _batch(spark, rows), "k", "t")
         assert _merged(spark, target) == [(1, 2, 110), (2, 1, 200), (3, 5, 300), (4, 1, 400)]
 
 
 def test_merge_drops_winners_that_fail_the_filter(spark, scratch_dir):
     target = os.path.join(scratch_dir, "t")
-    merge = lambda *rows: merge_latest(spark, target, _batch(spark, rows), "k", "t", keep=F.col("ok"))
+    merge = lambda *rows: merge_latest(target, _batch(spark, rows), "k", "t", keep=F.col("ok"))
     with pytest.raises(FileNotFoundError):
         read_merged(spark, target, "k", "t")
     merge((1, 1, 10, True), (2, 1, 20, True))
     merge((1, 2, 11, False), (3, 1, 30, False))
     assert _merged(spark, target) == [(2, 1, 20)]
-    # An older, complete version arriving late must not bring key 1 back, before or after compaction.
+    # An older, complete version arriving late must not bring key 1 back.
     merge((1, 1, 10, True))
     assert _merged(spark, target) == [(2, 1, 20)]
-    compact(spark, target, "k", "t")
-    assert _merged(spark, target) == [(2, 1, 20)]
     merge((1, 1, 10, True), (3, 2, 31, True))
     assert _merged(spark, target) == [(2, 1, 20), (3, 2, 31)]
 
@@ -96,13 +94,13 @@ def test_merge_drops_winners_that_fail_the_filter(spark, scratch_dir):
 def test_small_merge_writes_little_and_a_stopped_one_changes_nothing(spark, scratch_dir):
     target = os.path.join(scratch_dir, "t")
     stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(target) for f in files)
-    merge_latest(spark, target, spark.range(200_000).selectExpr("id k", "1 t", "int(rand(1) * 1e9) price"), "k", "t")
+    merge_latest(target, spark.range(200_000).selectExpr("id k", "1 t", "int(rand(1) * 1e9) price"), "k", "t")
     before = stored()
-    merge_latest(spark, target, spark.range(50).selectExpr("id * 4000 k", "2 t", "7 price"), "k", "t")
+    merge_latest(target, spark.range(50).selectExpr("id * 4000 k", "2 t", "7 price"), "k", "t")
     assert stored() - before < before / 50
     stopping = spark.range(50).selectExpr("id k", "3 t", "if(id = 49, raise_error('stop'), 8) price")
     with pytest.raises(Exception, match="stop"):
-        merge_latest(spark, target, stopping, "k", "t")
+        merge_latest(target, stopping, "k", "t")
     rows = read_merged(spark, target, "k", "t")
     assert rows.count() == 200_000 and rows.where("t = 2 and price = 7").count() == 50
 
@@ -144,19 +142,20 @@ def test_tables_are_spread_only_when_the_session_asks(spark, scratch_dir):
         spark.conf.unset(READ_TASKS)
 
 
-def test_a_stopped_write_keeps_the_old_table_and_earlier_frames_stay_readable(spark, scratch_dir):
-    from parcelcast.sources.versions import read_version, write_version
+def test_a_stopped_write_keeps_the_old_table_and_any_reader_opens_it(spark, scratch_dir):
+    from parcelcast.sources.stored import read_stored, replace_table
 
     path = os.path.join(scratch_dir, "table")
     with pytest.raises(FileNotFoundError):
-        read_version(spark, path)
-    write_version(spark.range(100), path)
-    earlier = read_version(spark, path)
-    with pytest.raises(Exception):
-        write_version(spark.range(50, numPartitions=4).select(F.when(F.col("id") > 40, F.raise_error("stop").cast("long")).otherwise(F.col("id")).alias("id")), path)
-    assert read_version(spark, path).count() == 100
-    write_version(spark.range(7), path)
-    assert read_version(spark, path).count() == 7 and earlier.count() == 100
+        read_stored(spark, path)
+    replace_table(spark.range(100), path)
+    stopping = F.when(F.col("id") > 40, F.raise_error("stop").cast("long")).otherwise(F.col("id")).alias("id")
+    with pytest.raises(Exception, match="stop"):
+        replace_table(spark.range(50, numPartitions=4).select(stopping), path)
+    assert spark.read.parquet(path).count() == 100
+    replace_table(spark.read.parquet(path).where("id < 7"), path)
+    assert spark.read.parquet(path).count() == 7
+    assert os.listdir(scratch_dir) == ["table"]
 
 
 def test_csv_columns_are_taken_by_name(spark, scratch_dir):
@@ -175,7 +174,7 @@ def test_task_entry_with_tracking_records_the_run_and_saves_the_pipeline(spark,
     from pyspark.ml import PipelineModel
 
     from parcelcast.plans.tracking import results_table
-    from parcelcast.sources.versions import read_version
+    from parcelcast.sources.stored import read_stored
 
     root = os.path.join(scratch_dir, "root")
     raw = f"{tiny}/house_sales.parquet"
@@ -190,6 +189,6 @@ def test_task_entry_with_tracking_records_the_run_and_saves_the_pipeline(spark,
     assert records[0]["run_name"] == "DecisionTreeRegressor"
     assert any(p["name"] == "maxDepth" and p["value"] == "5" for p in records[0]["params"])
     saved = PipelineModel.load(os.path.join(root, "prod", "tracking", "models", records[0]["run_id"]))
-    scored = saved.transform(read_version(spark, os.path.join(root, "prod", "cleaned", "house_sales")))
+    scored = saved.transform(read_stored(spark, os.path.join(root, "prod", "cleaned", "house_sales")))
     assert scored.where(F.col("prediction").isNull()).count() == 0
     assert not os.path.exists(os.path.join(root, "dev"))
