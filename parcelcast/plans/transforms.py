@@ -454,3 +454,47 @@ m AS (SELECT avg(sale_price) AS mean_price, count(*) AS n_train FROM rows WHERE
 SELECT mean_price, n_train, count(*) AS n_test, sqrt(avg(power(sale_price - mean_price, 2))) AS rmse
 FROM rows, m WHERE bucket >= 8000 GROUP BY mean_price, n_train
 """
+
+
+def derived_areas(sales: DataFrame) -> DataFrame:
+    """``TotalSF`` and ``PricePerSF`` of records that skipped cleaning; each null becomes its own column's lower median.
+
+    A missing area is not rebuilt from the parts that are present, and the
+    price per area is not computed again from a filled area. A column without
+    any value is an error that names it.
+    """
+    total = sum_of(recipe.TOTAL_SF_TERMS)
+    derived = sales.withColumn(recipe.TOTAL_SF, total).withColumn(
+        recipe.PRICE_PER_SF, ratio(F.col(recipe.LABEL), F.col(recipe.TOTAL_SF)))
+    # Apart, so that whole areas are compared as whole numbers.
+    fills = {c: median_fill_values(derived, [c])[c] for c in (recipe.TOTAL_SF, recipe.PRICE_PER_SF)}
+    return FillValues.of(fills).transform(derived)
+
+
+def fill_derived_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floor area and price per area of every delivered record, with missing ones filled by their medians."""
+    return derived_areas(_sales(spark, tables_dir)).select(recipe.KEY, recipe.ARRIVAL, recipe.TOTAL_SF, recipe.PRICE_PER_SF)
+
+
+FILL_DERIVED_AREAS_SQL = """
+WITH derived AS (
+  SELECT sale_id, ingested_at, CAST(gr_liv_area AS BIGINT) + total_bsmt_sf + garage_area AS sf, sale_price / nullif(sf, 0) AS per_sf
+  FROM house_sales
+)
+SELECT sale_id, ingested_at, coalesce(sf, (SELECT quantile_disc(sf, 0.5) FROM derived)) AS TotalSF,
+       coalesce(per_sf, (SELECT quantile_disc(per_sf, 0.5) FROM derived)) AS PricePerSF
+FROM derived
+"""
+
+
+def vectorize_column(df: DataFrame, column: str, output: str) -> DataFrame:
+    """Add ``output``: an array whose single element is ``column`` as a double. A null or NaN fails the job."""
+    return ArrayAssembler(inputCols=[column], outputCol=output, handleInvalid="error").transform(df)
+
+
+def vectorize_living_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The living area of every listing as a one-element feature array."""
+    return vectorize_column(_listings(spark, tables_dir), recipe.LIVING_AREA, "GrLivAreaVec").select("listing_id", "GrLivAreaVec")
+
+
+VECTORIZE_LIVING_AREA_SQL = "SELECT listing_id, [CAST(gr_liv_area AS DOUBLE)] AS GrLivAreaVec FROM listings"
