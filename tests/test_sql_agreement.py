@@ -2,7 +2,7 @@
 
 import pytest
 
-from parcelcast.plans import history, reports, sales, transforms
+from parcelcast.plans import history, market, reports, sales, transforms, valuation
 from tests.sql_check import assert_same_rows
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     (history.feature_set_comparison, history.FEATURE_SET_COMPARISON_SQL),
     (history.run_duration_report, history.RUN_DURATION_REPORT_SQL),
     (reports.price_per_sf_trend, reports.PRICE_PER_SF_TREND_SQL),
+    (transforms.fill_derived_areas, transforms.FILL_DERIVED_AREAS_SQL),
+    (transforms.vectorize_living_area, transforms.VECTORIZE_LIVING_AREA_SQL),
+    (valuation.comparable_sales_estimate, valuation.COMPARABLE_SALES_ESTIMATE_SQL),
+    (market.rolling_market_report, market.ROLLING_MARKET_REPORT_SQL),
 ]
 
 
