@@ -8,6 +8,7 @@ timestamps with microseconds and offset.
 
 from __future__ import annotations
 
+import csv
 import functools
 from collections.abc import Mapping, Sequence
 
@@ -31,7 +32,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
-    "multiLine": "true",  # quoted text may hold line breaks
 }
 
 
@@ -41,6 +41,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
     df.write.mode(mode).options(**{**CSV_OPTIONS, **(options or {})}).csv(path)
 
 
+def _headers(spark: SparkSession, path: str, encoding: str) -> list[tuple[str, str]]:
+    """The first line of every file with content, all read in one job."""
+    lines = spark.read.option("encoding", encoding).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    # Only the task with the beginning of a file has rows of it here, in file order.
+    firsts = lines.where("start = 0").groupBy("file").agg(F.first("value").alias("line"))
+    return [(r["file"], r["line"].removeprefix("\ufeff")) for r in firsts.collect()]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -55,6 +64,9 @@ def read_csv(
     them differently; a column that a file lacks is null there. Without one,
     types are inferred (one extra pass), so digit-only text comes back as a
     number. A missing ``required`` column raises ``ValueError`` naming it.
+
+    Large files are split over many tasks. Files whose quoted text holds line
+    breaks can't be split; read those with the option ``multiLine``.
     """
     opts = {**CSV_OPTIONS, **(options or {})}
     # An unquoted empty field is null and a quoted "" is the empty string. The
@@ -67,8 +79,9 @@ def read_csv(
         return require_columns(reader.option("inferSchema", "true").csv(path), required)
     declared = spark.createDataFrame([], schema).schema
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in reader.csv(path).inputFiles():
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    for file, line in _headers(spark, path, opts["encoding"]):
+        header = next(csv.reader([line], delimiter=opts.get("sep", ","), quotechar=opts["quote"]))
+        by_header.setdefault(tuple(header), []).append(file)
     parts = []
     for header, files in by_header.items():
         types = {f.name: f.dataType for f in declared}

@@ -164,7 +164,7 @@ def test_csv_columns_are_taken_by_name(spark, scratch_dir):
     for name, lines in {"one.csv": 'b,a\n1,"x\ny"\n', "two.csv": "a,b\nz,2\n", "three.csv": "a\nonly\n"}.items():
         with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as out:
             out.write(lines)
-    rows = {(r["a"], r["b"]) for r in read_csv(spark, scratch_dir, "a string, b int").collect()}
+    rows = {(r["a"], r["b"]) for r in read_csv(spark, scratch_dir, "a string, b int", options={"multiLine": "true"}).collect()}
     assert rows == {("x\ny", 1), ("z", 2), ("only", None)}
     with pytest.raises(ValueError, match="b"):
         read_csv(spark, scratch_dir, "a string, b int", required=["b"])
@@ -192,3 +192,16 @@ def test_task_entry_with_tracking_records_the_run_and_saves_the_pipeline(spark,
     scored = saved.transform(read_stored(spark, os.path.join(root, "prod", "cleaned", "house_sales")))
     assert scored.where(F.col("prediction").isNull()).count() == 0
     assert not os.path.exists(os.path.join(root, "dev"))
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch_dir):
+    write_csv(spark.range(50_000).selectExpr("id k", "concat('text, ', id) v").coalesce(1), scratch_dir)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100000")
+    try:
+        df = read_csv(spark, scratch_dir, "v string, k bigint")
+        assert df.rdd.getNumPartitions() > 5 and df.columns == ["v", "k"]
+        assert df.where("v = concat('text, ', k)").count() == df.count() == 50_000
+    finally:
+        spark.conf.set(setting, before)
