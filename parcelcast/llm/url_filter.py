@@ -78,9 +78,12 @@ def url_query(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """What servers treat as one address: no scheme, ``www.`` or ``m.``, tracking parameters, fragment, final slash or ``.html``."""
+    """The address by which links name a page: no scheme, tracking parameters, fragment, final slash or ``.html``.
+
+    ``www.`` and ``m.`` go too where they stand before a site's name, but not where they are part of it, as in ``m.com``.
+    """
     return F.concat(
-        F.regexp_replace(url_host(url), "^(www|m)\\.", ""), F.regexp_replace(url_path(url), "(/|\\.html?)$", ""), url_query(url)
+        F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.)", ""), F.regexp_replace(url_path(url), "(/|\\.html?)$", ""), url_query(url)
     )
 
 
@@ -152,7 +155,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], url: str =
 
     The longest rule that fits a page's own address decides. A page without a
     rule is blocked if an alias of it is blocked by a rule and no alias is
-    allowed by one; otherwise it is allowed. ``links`` has columns ``source``
+    allowed by one; otherwise it is allowed. Only links make aliases. ``links`` has columns ``source``
     and ``target``; link targets count as aliases even if they are no pages.
 
     Returns ``document`` (the input row), ``host``, ``path``, ``rule`` (like
@@ -175,18 +178,13 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], url: str =
     decided = parsed.where("host <> ''").select("node", F.col("own.verdict").alias("verdict")).unionByName(targets)
     # One row per address first, so that a page with many aliases is not gathered anywhere.
     by_address = decided.where("verdict is not null").groupBy("node").agg(F.min("verdict").alias("verdict"))
-    group = F.coalesce("component", "node").alias("group")
     blocked = (
-        by_address.join(component, "node", "left").groupBy(group)
+        by_address.join(component, "node").groupBy("component")
         .agg(F.min("verdict").alias("aliases")).where("aliases = 'block'")  # "allow" sorts first and wins
     )
-    undecided = F.when(F.col("own").isNull() & (F.col("host") != ""), F.coalesce("component", "node"))
-    return (
-        parsed.join(component, "node", "left").withColumn("group", undecided).join(blocked, "group", "left")
-        .select(
-            "document", "host", "path", F.col("own.rule").alias("rule"),
-            F.coalesce("own.verdict", "aliases", F.lit("allow")).alias("verdict"),
-        )
+    return parsed.join(component.join(blocked, "component").select("node", "aliases"), "node", "left").select(
+        "document", "host", "path", F.col("own.rule").alias("rule"),
+        F.coalesce("own.verdict", F.when(F.col("host") != "", F.col("aliases")), F.lit("allow")).alias("verdict"),
     )
 
 
