@@ -44,12 +44,17 @@ ENDS = {
 ENDS = {tag: (frozenset(ended.split()), frozenset(stop.split())) for tag, (ended, stop) in ENDS.items()}
 # Words in the class, id or role of an element that isn't part of the article.
 MARKS = frozenset(
-    "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments complementary "
+    "ad ads alert advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo consent cookie cookies dialog disqus disclaimer footer gdpr header login masthead menu menus modal nav navbar "
     "navigation newsletter notice notification pager pagination paywall popup promo promotion recommended related reply replies "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split()
 )
 
+#: Before a mark, these describe a layout ("page-with-sidebar"); they don't name a part of it.
+LAYOUT = frozenset("no has with without".split())
+#: Beside "header", these name the head of an article and not that of a site.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">]++)*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>""",
     re.S,
@@ -69,9 +74,10 @@ def _marks(attributes: str) -> set[str]:
         elif name in ("class", "id", "role"):
             for word in value.split():
                 parts = [p.lower() for p in NAME_PARTS.findall(word)]
-                # "no-sidebar" or "has-ads" describe a layout; they don't name a part of it.
-                if parts and parts[0] not in ("no", "has", "with", "without"):
-                    found |= MARKS.intersection(parts)
+                named = {part for before, part in zip(["", *parts], parts) if part in MARKS and before not in LAYOUT}
+                if named == {"header"} and not ARTICLE_NAMES.isdisjoint(parts):
+                    named = {"article header"}
+                found |= named
     return found
 
 
@@ -152,10 +158,19 @@ def _drop_clutter(elements: list[Element]) -> None:
     """Empty the elements that aren't part of an article by their tag or by their marks.
 
     An element around the page's article stays whatever it is called, as some
-    pages are one large form. The head of an article keeps its headings; beside
-    them it has only names and dates.
+    pages are one large form; so does one that holds the title and most of the
+    page's text. The head of an article keeps its headings; beside them it has
+    only names and dates.
     """
-    around, inside = set(), set()
+    around, inside, titled = set(), set(), set()
+    length = dict.fromkeys(elements, 0)
+    for e in reversed(elements):
+        length[e] += sum(len(p) for p in e.parts if isinstance(p, str))
+        if e.parent is not None:
+            length[e.parent] += length[e]
+            if e.tag == "h1" or e in titled:
+                titled.add(e.parent)
+    around |= {e for e in titled if e.tag != "header" and 2 * length[e] > length[elements[0]]}
     for e in reversed(elements):
         if e.parent is not None and (e.is_content() or e in around):
             around.add(e.parent)
@@ -164,7 +179,7 @@ def _drop_clutter(elements: list[Element]) -> None:
             inside.add(e)
         if e.is_content() or e in around:
             continue
-        if (e.tag == "header" or e.marks == {"header"}) and e in inside:
+        if e.marks == {"article header"} or ((e.tag == "header" or e.marks == {"header"}) and e in inside):
             e.parts = [p for p in e.parts if isinstance(p, Element) and p.tag in HEADINGS | {"hgroup"}]
         elif e.tag in CLUTTER or e.tag == "header" or (e.marks and e.tag not in HEADINGS):
             e.parts = []

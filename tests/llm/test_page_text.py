@@ -26,6 +26,15 @@ PAGES = {
     "a cut page": ("<article><p>One &lt; two<p>Thr", "One < two\nThr"),
     "an open quote": ("<article><p class=\"a>One</p><p>Two</p></article>", "One\nTwo"),
     "hidden parts": (f"<article>{STORY}<p style='display: none'>no</p><p hidden>no</p></article>", LINES),
+    "containers named for their layout": (
+        f"<div class=page-with-sidebar><div class='content sidebar-right'><h1>Flood</h1>{STORY}{STORY}</div><div class=sidebar>Hot, new, cheap</div></div>",
+        f"Flood\n{LINES}\n{LINES}"),
+    "the head of an article without its element": (
+        f"<div id=header><h1>Site</h1></div><div><div class=post-header><h1>Flood</h1><span>By Ann</span></div>{STORY}</div>", "Flood\n" + LINES),
+    "clutter within an article": (
+        f"<article><h1>Flood</h1>{STORY}<div class=ad-slot>Buy, now</div><p class=cookie-notice>We use cookies.</p><form>Mail <input></form>"
+        f"<div role=alert>Old, browser!</div><ul class=share-buttons><li>Post</ul><p>End.</p><section class=comments><h2>Comments</h2>"
+        f"<article class=comment><p>So sad, so, so, sad.</p></article></section></article>", f"Flood\n{LINES}\nEnd."),
     "no tags": ("1 &lt; 2", "1 < 2"),
     "only comments": ("<!-- a --><!-- b", ""),
     "nothing": ("", ""),
