@@ -298,9 +298,12 @@ def join_near_duplicates(
 
 def keep_one_of_each(documents: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that represent their class in the result of :func:`join_near_duplicates`, each once."""
-    marked = documents.withColumn("_row", F.xxhash64(column(key), column(text)))
-    firsts = classes.where("first").select(F.col("row").alias("_row")).distinct()
-    return marked.join(firsts, "_row").dropDuplicates(["_row"]).select(*[column(c) for c in documents.columns])
+    mark = "_row"
+    while mark in (c.lower() for c in documents.columns):
+        mark += "_"
+    marked = documents.withColumn(mark, F.xxhash64(column(key), column(text)))
+    firsts = classes.where("first").select(F.col("row").alias(mark)).distinct()
+    return marked.join(firsts, mark).dropDuplicates([mark]).select(*[column(c) for c in documents.columns])
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:

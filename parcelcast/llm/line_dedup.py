@@ -193,7 +193,7 @@ def remove_repeated_lines(
     ).select(
         "document",
         F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text"),
-        F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).alias("n_removed"),
+        F.when(F.col("left").isNull(), 0).otherwise(F.size(lines) - F.size("left")).alias("n_removed"),
         F.coalesce("sources", F.array().cast(runs.schema["sources"].dataType)).alias("sources"),
     )
 
