@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,43 +21,40 @@ from parcelcast.llm import texts
 from parcelcast.llm.quality_model import in_fold
 from parcelcast.llm.rows import annotate, column
 
-#: Bits per letter class. Latin letters without accents have classes of their own and others share the
-#: rest by hash, so a model never has more than 2**21 triples, whatever the corpus holds.
-BITS = 7
+#: Bits of a code point. Three code points fill one 64-bit key, so different triples never share a key.
+BITS = 21
 #: Share of a language's labelled texts that may fit worse than its limit, and the slack added to it in nats per letter.
 REJECTED, SLACK = 0.005, 0.5
 
 _letters: list[np.ndarray] = []
 
 
-def _letter_classes() -> np.ndarray:
-    """Class of every code point: 1 for what is no letter, 2 to 27 for a to z, above for other letters."""
+def _is_letter() -> np.ndarray:
+    """For every code point: whether it is a letter."""
     if not _letters:
-        points = np.arange(0x110000, dtype=np.uint64)
-        classes = (28 + texts.mixed(points) % np.uint64((1 << BITS) - 28)).astype(np.uint8)
-        classes[[not chr(p).isalpha() for p in range(0x110000)]] = 1
-        classes[97:123] = np.arange(2, 28)
-        _letters.append(classes)
+        _letters.append(np.array([chr(p).isalpha() for p in range(0x110000)]))
     return _letters[0]
 
 
+def _ending(length: int) -> int:
+    """Mask for the last ``length`` letters of a key."""
+    return (1 << BITS * length) - 1
+
+
 def letter_triples(part: texts.Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Row and number of each triple of neighbouring letters; words are set apart by one blank class."""
+    """Row and key of each triple of neighbouring letters.
+
+    Letters are lower-case code points. Whatever stands between two words, or
+    at an end of the text, counts as one blank (1).
+    """
     raw = part.data.tobytes().replace(b"\0", b" ")
-    joined = "\0".join(raw[a:b].decode() for a, b in zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist(), strict=True))
-    points = np.frombuffer(joined.lower().encode("utf-32-le"), dtype=np.uint32)
-    classes = np.append(_letter_classes()[points], 0).astype(np.uint8)
-    classes[:-1][points == 0] = 0
-    # Every text gets a blank at both ends: between two texts stand a blank, the border and a blank.
-    border = np.flatnonzero(classes == 0)
-    row = np.repeat(np.arange(len(border)), np.diff(np.concatenate([[0], border + 1])) + 1)
-    padded = np.insert(classes, np.concatenate([[0], border[:-1] + 1]), 1)
-    padded = np.insert(padded, np.flatnonzero(padded == 0), 1)
-    row = np.repeat(np.arange(len(border)), np.diff(np.concatenate([[-1], np.flatnonzero(padded == 0)])))
-    keep = np.ones(len(padded), dtype=bool)
-    keep[1:] = (padded[1:] != 1) | (padded[:-1] != 1)
-    padded, row = padded[keep].astype(np.uint32), row[keep]
-    a, b, c = padded[:-2], padded[1:-1], padded[2:]
+    spoken = (raw[a:b].decode() for a, b in zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist(), strict=True))
+    points = np.frombuffer("\0".join(f" {text} " for text in spoken).lower().encode("utf-32-le"), dtype=np.uint32)
+    codes = np.where(_is_letter()[points], points, points != 0)
+    keep = np.ones(len(codes), dtype=bool)
+    keep[1:] = (codes[1:] != 1) | (codes[:-1] != 1)
+    codes, row = codes[keep].astype(np.int64), np.cumsum(points == 0, dtype=np.int32)[keep]
+    a, b, c = codes[:-2], codes[1:-1], codes[2:]
     whole = (a != 0) & (b != 0) & (c != 0)
     return row[:-2][whole], (a << (2 * BITS) | b << BITS | c)[whole]
 
@@ -72,101 +70,132 @@ def count_triples(documents: DataFrame, language: str = "lang", text: str = "tex
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = batch.column(0).dictionary_encode()
-            number = coded.indices.to_numpy()
-            totals: dict[int, list] = {}
+            number = coded.indices.to_numpy().astype(np.int32)
             for part in texts.slices(batch.column(1)):
                 row, triple = letter_triples(part)
-                own = number[part.first + row].astype(np.int64)
-                keys, n = np.unique(own << (3 * BITS) | triple, return_counts=True)
-                totals.setdefault(0, []).append((keys, n))
-            if totals:
-                keys, where = np.unique(np.concatenate([k for k, _ in totals[0]]), return_inverse=True)
-                n = np.bincount(where, weights=np.concatenate([n for _, n in totals[0]])).astype(np.int64)
-                names = coded.dictionary.take(pa.array(keys >> (3 * BITS)))
-                yield pa.RecordBatch.from_arrays(
-                    [names, pa.array(keys & ((1 << 3 * BITS) - 1), pa.int32()), pa.array(n, pa.int64())], ["lang", "triple", "n"]
-                )
-
-    counted = rows.mapInArrow(count, "lang string, triple int, n long")
+                own = number[part.first + row]
+                for k in np.unique(own).tolist():
+                    keys, n = np.unique(triple[own == k], return_counts=True)
+                    name = pa.repeat(coded.dictionary[k], len(keys))
+                    yield pa.RecordBatch.from_arrays([name, pa.array(keys), pa.array(n, pa.int64())], ["lang", "triple", "n"])
+
+    counted = rows.mapInArrow(count, "lang string, triple long, n long")
     return counted.groupBy("lang", "triple").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(triples: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Log probability of the last letter of each wanted triple after its first two.
+class Level(NamedTuple):
+    """What the models know of runs of one length, for the runs of all languages in sorted order.
+
+    ``log_p`` has a row per language: the log probability of a run's last
+    letter after the others. ``log_rest`` is the log weight that the shorter
+    model has after the run.
+    """
+
+    runs: np.ndarray
+    log_p: np.ndarray
+    log_rest: np.ndarray
+
+
+def kneser_ney(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
+    """Interpolated Kneser-Ney models from the triples of each language and their counts.
 
     Counts of triples are discounted and mixed with a model of pairs, which
-    counts in how many places a pair continues, and that one with single letters.
+    counts in how many places a pair continues. That one is mixed with single
+    letters, and those with an equal chance for every letter there is.
+    Returns the levels for runs of no letter, one, two and three letters.
     """
-    size, mask = 1 << BITS, (1 << BITS) - 1
-    pairs = size * size
-
-    def share(n: np.ndarray) -> float:
-        once, twice = (n == 1).sum(), (n == 2).sum()
-        return once / (once + 2 * twice) if once and twice else 0.5
-
-    after = np.bincount(triples & (pairs - 1), minlength=pairs).astype(float)
-    single = np.bincount(np.flatnonzero(after) & mask, minlength=size) + 0.01
-    single /= single.sum()
-    less = share(after[after > 0])
-    context = after.reshape(size, size).sum(1)
-    kinds = (after.reshape(size, size) > 0).sum(1)
-    rest = np.where(context > 0, less * kinds / np.maximum(context, 1), 1.0)
-    double = np.maximum(after - less, 0).reshape(size, size) / np.maximum(context, 1)[:, None] + rest[:, None] * single
-    less = share(counts)
-    context = np.bincount(triples >> BITS, weights=counts, minlength=pairs)
-    kinds = np.bincount(triples >> BITS, minlength=pairs)
-    rest = np.where(context > 0, less * kinds / np.maximum(context, 1), 1.0)
-    at = np.minimum(np.searchsorted(triples, wanted), max(len(triples) - 1, 0))
-    seen = np.where(triples[at] == wanted, np.maximum(counts[at] - less, 0), 0.0) if len(triples) else np.zeros(len(wanted))
-    before = wanted >> BITS
-    return np.log(seen / np.maximum(context[before], 1) + rest[before] * double.reshape(-1)[wanted & (pairs - 1)])
+    runs = [np.unique(np.concatenate([triples for triples, _ in counts]))]
+    for length in (2, 1, 0):
+        runs.insert(0, np.unique(np.concatenate([runs[0] >> BITS, runs[0] & _ending(length)])))
+    log_p = [np.zeros((len(counts), len(own)), np.float32) for own in runs]
+    log_rest = [np.zeros((len(counts), len(own)), np.float32) for own in runs]
+    for k, (triples, n) in enumerate(counts):
+        seen = [np.zeros(0), np.zeros(0), np.zeros(0), np.zeros(len(runs[3]))]
+        seen[3][np.searchsorted(runs[3], triples)] = n
+        for length in (2, 1):
+            longer = runs[length + 1][seen[length + 1] > 0]
+            seen[length] = np.bincount(np.searchsorted(runs[length], longer & _ending(length)), minlength=len(runs[length]))
+        p = np.full(len(runs[0]), 1 / _is_letter().sum())
+        log_p[0][k] = np.log(p)
+        for length in (1, 2, 3):
+            own, shorter = seen[length], runs[length - 1]
+            once, twice = (own == 1).sum(), (own == 2).sum()
+            less = once / (once + 2 * twice) if once and twice else 0.5
+            before = np.searchsorted(shorter, runs[length] >> BITS)
+            total = np.bincount(before, weights=own, minlength=len(shorter))
+            kinds = np.bincount(before, weights=own > 0, minlength=len(shorter))
+            rest = np.where(total > 0, less * kinds / np.maximum(total, 1), 1.0)
+            after = np.searchsorted(shorter, runs[length] & _ending(length - 1))
+            p = np.maximum(own - less, 0) / np.maximum(total, 1)[before] + rest[before] * p[after]
+            log_p[length][k], log_rest[length - 1][k] = np.log(p), np.log(rest)
+    return [Level(*level) for level in zip(runs, log_p, log_rest, strict=True)]
 
 
 @dataclass
 class LanguageModels:
-    """Sorted letter triples with their log probability in each language."""
+    """Character models of all languages, and the entropy that a text of each hardly ever exceeds."""
 
     languages: list[str]
-    triples: np.ndarray
-    log_p: np.ndarray
-    unseen: np.ndarray
+    levels: list[Level]
     limits: np.ndarray
 
+    def log_p(self, runs: np.ndarray, length: int) -> np.ndarray:
+        """Log probability of the last letter of each run, a row per language; shorter runs stand in for unknown ones."""
+        at, known = _find(self.levels[length].runs, runs)
+        found = self.levels[length].log_p[:, at]
+        if not known.all():
+            found[:, ~known] = self._unknown(runs[~known], length)
+        return found
+
+    def _unknown(self, runs: np.ndarray, length: int) -> np.ndarray:
+        shorter = self.levels[length - 1]
+        before, met = _find(shorter.runs, runs >> BITS)
+        return np.where(met, shorter.log_rest[:, before], 0) + self.log_p(runs & _ending(length - 1), length - 1)
+
     def entropy(self, part: texts.Slice) -> tuple[np.ndarray, np.ndarray]:
         """Nats per letter of each text in each language, and the number of its letters."""
         row, triple = letter_triples(part)
         n = len(part.bounds) - 1
-        at = np.minimum(np.searchsorted(self.triples, triple), len(self.triples) - 1)
-        found = self.triples[at] == triple
         letters = np.bincount(row, minlength=n)
-        total = np.stack([
-            np.bincount(row, weights=np.where(found, self.log_p[at, k], self.unseen[k]), minlength=n)
-            for k in range(len(self.languages))
-        ], axis=1)
+        at, known = _find(self.levels[3].runs, triple)
+        lost = np.flatnonzero(~known)
+        rare, where = np.unique(triple[lost], return_inverse=True)
+        unknown = self._unknown(rare, 3)
+        total = np.zeros((n, len(self.languages)))
+        for k, own in enumerate(self.levels[3].log_p):
+            log_p = own[at]
+            log_p[lost] = unknown[k, where]
+            total[:, k] = np.bincount(row, weights=log_p, minlength=n)
         return -total / np.maximum(letters, 1)[:, None], letters
 
 
+def _find(runs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted run stands among sorted ones, and whether it does."""
+    at = np.minimum(np.searchsorted(runs, wanted), len(runs) - 1)
+    return at, runs[at] == wanted
+
+
 def train_language_models(documents: DataFrame, language: str = "lang", text: str = "text") -> LanguageModels:
     """Fit one model per language on every document that has one, and set each model's limit.
 
     The limit is what all labelled texts that are told to be of the language
-    hardly ever exceed; a second pass over them finds it. The number of
-    languages must be moderate, as every task holds all models.
+    hardly ever exceed; a second pass over them finds it. Every task holds all
+    models: 4 bytes for each language and each different triple of letters.
+    A language none of whose texts has a letter gets no model.
     """
-    counts = count_triples(documents, language, text).toPandas()
-    names = sorted(counts["lang"].unique())
-    union = np.unique(counts["triple"].to_numpy(np.int64))
-    log_p, unseen = np.zeros((len(union), len(names)), np.float32), np.zeros(len(names))
-    for k, name in enumerate(names):
-        own = counts[counts["lang"] == name].sort_values("triple")
-        log_p[:, k] = kneser_ney(own["triple"].to_numpy(np.int64), own["n"].to_numpy(float), union)
-        unseen[k] = log_p[:, k].min() if len(union) else 0
-    models = LanguageModels(names, union.astype(np.uint32), log_p, unseen, np.full(len(names), np.inf))
-    if names:
-        spoken = documents.where(column(language).isNotNull()).select(column(language).alias("lang"), column(text).alias("text"))
-        told = identify_languages(spoken, models).where("document.lang = lang_pred").groupBy("lang_pred")
-        highest = {r[0]: r[1] for r in told.agg(F.percentile_approx("entropy", 1 - REJECTED)).collect()}
-        models.limits = np.array([highest.get(name, np.inf) + SLACK for name in names])
+    counts = count_triples(documents, language, text).toArrow()
+    coded = counts["lang"].combine_chunks().dictionary_encode()
+    number, triples, n = coded.indices.to_numpy(), counts["triple"].to_numpy(), counts["n"].to_numpy()
+    names = sorted(coded.dictionary.to_pylist())
+    if not names:
+        return LanguageModels([], [], np.zeros(0))
+    places = [coded.dictionary.to_pylist().index(name) for name in names]
+    levels = kneser_ney([(triples[number == k], n[number == k]) for k in places])
+    models = LanguageModels(names, levels, np.full(len(names), np.inf))
+    spoken = documents.where(column(language).isNotNull()).select(column(language).alias("lang"), column(text).alias("text"))
+    told = identify_languages(spoken, models).where("document.lang = lang_pred").groupBy("lang_pred")
+    highest = {r[0]: r[1] for r in told.agg(F.percentile_approx("entropy", 1 - REJECTED)).collect()}
+    models.limits = np.array([highest.get(name, np.inf) + SLACK for name in names])
     return models
 
 

@@ -257,6 +257,52 @@ def test_limits_of_languages_come_from_all_their_texts(spark):
     assert found == {1: (True, False), 2: (False, False), 3: (False, False), 4: (True, True)}
 
 
+def test_letter_models_match_a_plain_version(spark):
+    """Probabilities of made-up texts against counting in dictionaries, also for triples the models never met."""
+    spoken = {"aa": ["Abba, abc cab!", "ba"], "vv": ["xyz Éa 字典字", "zz 7 y"]}
+
+    def triples(text: str) -> list[tuple]:
+        spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        return list(zip(spaced, spaced[1:], spaced[2:], strict=False))
+
+    def chance(own: Counter, run: tuple) -> float:
+        if not run:
+            return 1 / sum(chr(p).isalpha() for p in range(0x110000))
+        once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
+        less = once / (once + 2 * twice) if once and twice else 0.5
+        followers = [n for r, n in own.items() if r[:-1] == run[:-1]]
+        rest = less * len(followers) / sum(followers) if followers else 1
+        seen = max(own[run] - less, 0) / sum(followers) if own[run] else 0
+        return seen + rest * chance(Counter(r[1:] for r in own), run[1:])
+
+    rows = [(text, name) for name, own in spoken.items() for text in own]
+    models = language_id.train_language_models(spark.createDataFrame(rows, "text string, lang string"))
+    asked = ["abc", "字典 é", "qq zzz", "дом", "", "12", "a"]
+    (part,) = texts.slices(pa.array(asked))
+    entropy, letters = models.entropy(part)
+    assert letters.tolist() == [len(triples(text)) for text in asked]
+    for k, name in enumerate(models.languages):
+        own = Counter(t for text in spoken[name] for t in triples(text))
+        for text, found in zip(asked, entropy[:, k], strict=True):
+            assert found == pytest.approx(-sum(np.log(chance(own, t)) for t in triples(text)) / max(len(triples(text)), 1), rel=1e-5)
+
+
+def test_languages_in_one_large_script_are_told_apart(spark):
+    """Two made-up languages that share 3,000 Chinese characters and differ in what follows what."""
+    def speak(step: int, seed: int) -> str:
+        chance, at, out = random.Random(seed), seed, []
+        for _ in range(200):
+            at = (at * step + chance.randrange(3)) % 3000
+            out.append(chr(0x4E00 + at))
+        return "".join(out)
+
+    rows = [(k, speak((7, 11)[k % 2], k), f"l{k % 2}") for k in range(600)]
+    table = spark.createDataFrame(rows, "id long, text string, lang string")
+    models = language_id.train_language_models(table.where("id < 500"))
+    found = language_id.identify_languages(table.where("id >= 500"), models)
+    assert found.where("lang_pred <> document.lang").isEmpty()
+
+
 def test_learned_models_take_odd_texts_and_empty_tables(spark, corpus):
     labels = spark.createDataFrame([(k, k % 2, k % 2) for k in range(12)], "doc_id long, quality int, toxic int")
     for some in (labels, labels.limit(0)):
