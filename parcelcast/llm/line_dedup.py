@@ -1,10 +1,12 @@
 """Removing passages that repeat across documents, by winnowing over line hashes.
 
-Every run of lines with at least ``MIN_WORDS`` words is a window. The line with
-the smallest hash in a window is its fingerprint: two texts that share such a
-run select the same line in it. Windows with equal fingerprints and contents
-are joined with the first place that holds them, matches are extended line by
-line in both directions, and all but the first place lose the run.
+Every run of lines with at least ``MIN_WORDS`` words is a window. Each window
+selects its line with the smallest hash as fingerprint: two texts that share
+such a run select the same line in it. Neighbouring windows mostly select the
+same line, so only few lines are compared across the corpus, and all windows
+around a line that is selected once are done with. The others are joined with
+the first place that holds them, matches are extended line by line in both
+directions, and all but the first place lose the run.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from parcelcast.llm.rows import annotate, column, stored
 
 #: Fewest words in a repeated run of lines that is removed.
 MIN_WORDS = 50
+#: Groups that the places of one fingerprint are dealt to, so that no task gets all places of a very frequent one.
+SPREAD = 64
 
 LINE_FIELDS = [
     T.StructField("lines", T.ArrayType(T.LongType())),
@@ -60,33 +64,40 @@ def _line_reader():
 
 
 def windows(lines: np.ndarray, sizes: np.ndarray, owner: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """First and last line, fingerprint and content hash of every window.
+    """First line, selected line and content hash of every window.
 
     ``owner`` numbers the document of each line. The window that starts at a
-    line is the shortest run from there with ``min_words`` words.
+    line is the shortest run from there with ``min_words`` words. It selects
+    the first of its lines with the smallest hash.
     """
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     last = np.searchsorted(total, total[:-1] + min_words) - 1
     start = np.flatnonzero(last < len(lines))
     start = start[owner[last[start]] == owner[start]]
     last = last[start]
-    smallest = lines[start].copy()
+    selected = start.copy()
     for k in range(1, int((last - start).max(initial=0)) + 1):
-        inside = start + k <= last
-        smallest[inside] = np.minimum(smallest[inside], lines[start[inside] + k])
-    return start, last, smallest, texts.span_hashes(lines.view(np.uint64), start, last + 1).view(np.int64)
+        better = np.flatnonzero(start + k <= last)
+        better = better[lines[start[better] + k] < lines[selected[better]]]
+        selected[better] = start[better] + k
+    return start, selected, texts.span_hashes(lines.view(np.uint64), start, last + 1).view(np.int64)
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _selected_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """One row per selected line, with all windows that select it."""
     for batch in batches:
         key, lines, sizes = batch.column(0), batch.column(1), batch.column(2)
         owner = np.repeat(np.arange(len(key)), lines.value_lengths().to_numpy(zero_copy_only=False))
         flat = lines.flatten().to_numpy()
-        start, last, fingerprint, content = windows(flat, sizes.flatten().to_numpy(), owner, min_words)
-        firsts = np.searchsorted(owner, owner[start])
+        start, selected, content = windows(flat, sizes.flatten().to_numpy(), owner, min_words)
+        # Later windows never select earlier lines, so the windows of a line are neighbours.
+        chosen, counts = np.unique(selected, return_counts=True)
+        line = start - np.searchsorted(owner, owner[start])
+        around = pa.StructArray.from_arrays([pa.array(content), pa.array(line, pa.int32())], ["content", "line"])
+        bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(fingerprint), pa.array(content), key.take(pa.array(owner[start])), pa.array(start - firsts, pa.int32())],
-            ["fingerprint", "content", "place", "line"],
+            [pa.array(flat[chosen]), key.take(pa.array(owner[chosen])), pa.ListArray.from_arrays(bounds, around)],
+            ["fingerprint", "place", "windows"],
         )
 
 
@@ -128,13 +139,19 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, key: str = "
         .select("document.key", "document.uid", "lines", "at", "sizes")
     )
     place = T.StructType([T.StructField("key", lined.schema["key"].dataType), T.StructField("uid", T.LongType())])
+    window = T.StructType([T.StructField("content", T.LongType()), T.StructField("line", T.IntegerType())])
     schema = T.StructType([
-        T.StructField("fingerprint", T.LongType()), T.StructField("content", T.LongType()),
-        T.StructField("place", place), T.StructField("line", T.IntegerType()),
+        T.StructField("fingerprint", T.LongType()), T.StructField("place", place), T.StructField("windows", T.ArrayType(window)),
     ])
-    found = lined.select(F.struct("key", "uid").alias("place"), "lines", "sizes").mapInArrow(
-        lambda batches: _window_rows(batches, min_words), schema
+    selected = lined.select(F.struct("key", "uid").alias("place"), "lines", "sizes").mapInArrow(
+        lambda batches: _selected_lines(batches, min_words), schema
+    ).withColumn("part", F.pmod("place.uid", F.lit(SPREAD)))
+    again = (
+        selected.groupBy("fingerprint", "part").agg(F.count("*").alias("n"))
+        .groupBy("fingerprint").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
+        .where("n > 1").select("fingerprint", F.explode("parts").alias("part"))
     )
+    found = selected.join(again, ["fingerprint", "part"], "left_semi").select("fingerprint", "place", F.inline("windows"))
     firsts = (
         found.groupBy("fingerprint", "content")
         .agg(F.min(F.struct("place", "line")).alias("source"), F.max(F.struct("place", "line")).alias("latest"))

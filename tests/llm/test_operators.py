@@ -176,6 +176,36 @@ def test_repeated_passages_stay_only_in_the_first_place(spark):
     assert all(left[k][0] == dict(rows)[k] for k in (1, 3, 5, 6))
 
 
+def test_repeated_passages_match_brute_force(spark):
+    """Made-up texts from few lines, so that selected lines often stand first outside the passage they were selected in."""
+    chance = random.Random(8)
+    pool = [prose(k, chance.randint(1, 5)) for k in range(60)]
+    passages = [chance.choices(pool, k=chance.randint(2, 8)) for _ in range(12)]
+    rows = []
+    for key in range(80):
+        parts = [chance.choice(passages) if chance.random() < 0.6 else chance.choices(pool, k=3) for _ in range(chance.randint(1, 4))]
+        rows.append((key, "\n".join(line for part in parts for line in part)))
+    split = {key: text.split("\n") for key, text in rows}
+    seen, gone = {}, {key: set() for key in split}
+    for key, lines in split.items():
+        for start in range(len(lines)):
+            end = next((e for e in range(start, len(lines)) if sum(len(words(x)) for x in lines[start : e + 1]) >= 12), None)
+            if end is None:
+                continue
+            other, at = seen.setdefault(tuple(lines[start : end + 1]), (key, start))
+            if (other, at) != (key, start):
+                low, high = 0, end - start
+                while min(start, at) + low > 0 and lines[start + low - 1] == split[other][at + low - 1]:
+                    low -= 1
+                while max(start + high + 1 - len(lines), at + high + 1 - len(split[other])) < 0 and lines[start + high + 1] == split[other][at + high + 1]:
+                    high += 1
+                gone[key] |= set(range(start + low, start + high + 1))
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), min_words=12)
+    left = {r.document.doc_id: r.text for r in found.collect()}
+    assert left == {key: "\n".join(x for k, x in enumerate(lines) if k not in gone[key]) for key, lines in split.items()}
+    assert sum(map(bool, gone.values())) > 20 and sum(not lines for lines in gone.values()) > 10
+
+
 def test_near_duplicates_match_all_pairs(corpus):
     rows = corpus.select("doc_id", "text").collect()
     sets = [{tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if (w := words(r.text)) else set() for r in rows]
