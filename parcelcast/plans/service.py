@@ -104,8 +104,7 @@ def publish_listing_estimates(spark: SparkSession, tables_dir: str, environment:
     listings = read_table(spark, tables_dir, "listings")
     scored = score(model, clean_sales(listings, recipe.DEFAULT_PROCESS_DATE)).select(
         "listing_id", F.lit("model").alias("source"), F.col("prediction").alias("estimate"))
-    left = listings.where(~complete_row()).select("listing_id")
-    compared = comparable_sales_estimate(spark, tables_dir).join(left, "listing_id", "left_semi").select(
+    compared = comparable_sales_estimate(spark, tables_dir, ~complete_row()).select(
         "listing_id", F.when(F.col("estimate").isNull(), "none").otherwise("comparables").alias("source"), "estimate")
     path = f"{root}/{environment}/listing_estimates/{new_run_id()}"
     scored.unionByName(compared).write.parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelcast.functions.columns import month_number, utc_date
@@ -64,9 +64,14 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, count: int = 5, mont
         (total / F.size("taken")).alias("estimate"))
 
 
-def comparable_sales_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most comparable sales of the two years before each listing, and their mean price."""
+def comparable_sales_estimate(spark: SparkSession, tables_dir: str, wanted: Column | None = None) -> DataFrame:
+    """The five most comparable sales of the two years before each listing, and their mean price.
+
+    With ``wanted``, a condition on the listings' columns, only for listings that meet it.
+    """
     listings = read_table(spark, tables_dir, "listings")
+    if wanted is not None:
+        listings = listings.where(wanted)
     inputs = [recipe.NEIGHBORHOOD, "overall_qual", "gr_liv_area"]
     sales = current_sales(spark, tables_dir, [*inputs, "yr_sold", "mo_sold", recipe.LABEL])
     mapping = label_mapping([listings, sales], recipe.NEIGHBORHOOD, PLACE)
