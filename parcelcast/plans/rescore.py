@@ -18,13 +18,16 @@ def score_stored(spark: SparkSession, model: str, rows: str, out: str) -> None:
 
 
 def score_in_new_process(spark: SparkSession, model: str, rows: str, out: str) -> DataFrame:
-    """Run the scoring as a separate Spark application, which knows only what is stored, and return its result."""
+    """Run the scoring as a separate Spark application, which knows only what is stored, and return its result.
+
+    It runs on this machine's own cores: the running session may hold all those
+    of the cluster, and would wait forever for an application that waits for them.
+    """
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     # Without these the new process would join this one's Java gateway.
     own = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")}
     paths = os.pathsep.join(p for p in (root, own.get("PYTHONPATH")) if p)
-    master = spark.sparkContext.master
-    command = [sys.executable, "-m", "parcelcast.plans.rescore", model, rows, out, "local[2]" if master.startswith("local") else master]
+    command = [sys.executable, "-m", "parcelcast.plans.rescore", model, rows, out]
     done = subprocess.run(command, env={**own, "PYTHONPATH": paths}, capture_output=True, text=True)
     if done.returncode:
         raise RuntimeError(f"scoring in a new process failed: {done.stderr[-2000:]}")
@@ -32,7 +35,6 @@ def score_in_new_process(spark: SparkSession, model: str, rows: str, out: str) -
 
 
 if __name__ == "__main__":
-    *stored, master = sys.argv[1:]
-    session = SparkSession.builder.master(master).appName("rescore").config("spark.ui.enabled", "false").getOrCreate()
-    score_stored(session, *stored)
+    session = SparkSession.builder.master("local[*]").appName("rescore").config("spark.ui.enabled", "false").getOrCreate()
+    score_stored(session, *sys.argv[1:])
     session.stop()

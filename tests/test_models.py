@@ -1,12 +1,14 @@
 """Model jobs: exact least squares, bounds against the mean predictor, saved pipelines."""
 
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from parcelcast.functions.hashing import key_bucket
-from parcelcast.plans import models, recipe, scoring, tracking, training, transforms
+from parcelcast.plans import models, recipe, rescore, scoring, tracking, training, transforms
 from parcelcast.plans.features import FEATURES, fit_feature_pipeline
 
 
@@ -142,6 +144,15 @@ def test_saved_pipeline_scores_identically_in_another_process(spark, tiny):
     assert row["rows"] == row["identical"] == held_out > 0
 
 
+def test_saved_pipeline_needs_no_cores_of_the_cluster(spark, tiny, tmp_path):
+    cleaned = training.cleaned_sales(spark, tiny)
+    model = tracking.save_pipeline(tracking.fit_no_leak_pipeline(cleaned), f"{tmp_path}/model")
+    cleaned.write.parquet(f"{tmp_path}/rows")
+    # A made-up cluster that gives no application any cores.
+    busy = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://127.0.0.1:9"), read=spark.read)
+    assert rescore.score_in_new_process(busy, model, f"{tmp_path}/rows", f"{tmp_path}/out").count() == cleaned.count() > 0
+
+
 def test_tracked_run_appends_one_record(spark, tiny):
     first = tracking.train_evaluate_tracked(spark, tiny, "DecisionTreeRegressor").collect()[0]
     plain = training.train_evaluate_decision_tree(spark, tiny).collect()[0]
