@@ -56,16 +56,17 @@ def grouped_features(rows: DataFrame, fit_rows: DataFrame, by: str) -> DataFrame
     """Model inputs in which each group of ``by`` has medians and vocabularies of its own, learned from ``fit_rows``.
 
     The inputs and their order are those of the no-leak feature list. Rows of groups that ``fit_rows`` lacks are dropped.
+    What is learned is small and goes to all tasks: sorted by their few groups, the rows of each would meet in one task.
     """
     filled = [c for c in recipe.MEDIAN_FILLED if c in recipe.NO_LEAK]
     medians = lower_medians(fit_rows, filled, by=[by]).groupBy(by).agg(
         *[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"median_{c}") for c in filled])
-    out = rows.selectExpr("*", *derive_expressions()).join(medians, by)
+    out = rows.selectExpr("*", *derive_expressions()).join(F.broadcast(medians), by)
     for column, index in recipe.CATEGORY_INDEXES.items():
         counts = fit_rows.where(F.col(column).isNotNull()).groupBy(by, column).count()
         place = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("count"), column)) - 1
         sizes = counts.groupBy(by).agg(F.count(F.lit(1)).alias(f"labels_{column}"))
-        out = out.join(counts.select(by, column, place.alias(index)), [by, column], "left").join(sizes, by, "left")
+        out = out.join(F.broadcast(counts.select(by, column, place.alias(index))), [by, column], "left").join(F.broadcast(sizes), by, "left")
         out = out.withColumn(index, F.coalesce(index, f"labels_{column}", F.lit(0)))
     living = F.col(recipe.LIVING_AREA).cast("double")
     slots = []

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.operators.least_squares import errors, predicted, product_sums, solve, without_inputs
 from parcelcast.operators.shuffled import with_random_partner
-from parcelcast.plans import backtest, market, models, service, valuation
+from parcelcast.plans import backtest, market, models, service, training, valuation
 from parcelcast.plans.reconcile import reconcile_deliveries
 from parcelcast.sources.releases import release, released
 
@@ -241,3 +241,15 @@ def test_a_changed_table_unbalances_its_file(spark, tiny):
     assert unbalanced(stored.unionByName(stored.where(same))) == {one["source_file"]}
     moved = stored.withColumn("source_file", F.when(same, "elsewhere.csv").otherwise(F.col("source_file")))
     assert unbalanced(moved) == {one["source_file"], "elsewhere.csv"}
+
+
+def test_rows_of_one_year_stay_in_many_tasks(spark, tiny):
+    rows = training.cleaned_sales(spark, tiny).withColumn("year", F.lit(2020)).repartition(4)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = backtest.grouped_features(rows, rows, "year").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(found) == 4 and sum(r["count"] for r in found) == rows.count()
