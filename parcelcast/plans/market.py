@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelcast.functions.columns import month_number
-from parcelcast.operators.quantiles import lower_medians
 from parcelcast.plans import recipe
 from parcelcast.plans.reports import canonical_current_sales, current_sales
 from parcelcast.sources.paths import checkpointed
 
+#: Width of a price band.
+BAND = 4096
 INDEX_SCHEMA = "yr_sold int, pairs bigint, price_index double"
 
 
@@ -61,6 +62,28 @@ def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_index(current_sales(spark, tables_dir, ["pid", "yr_sold", "mo_sold", recipe.LABEL]))
 
 
+def window_medians(sold: DataFrame, last: int, months: int) -> DataFrame:
+    """``sales`` and the lower ``median_price`` per neighborhood and window, named by its last ``month``.
+
+    Counts in price bands tell which band holds a window's median. Only the
+    sales of that band are then ordered, so that few rows are copied to the
+    windows that they fall in.
+    """
+    place, price = recipe.NEIGHBORHOOD, recipe.LABEL
+    counts = sold.where(F.col(price).isNotNull()).groupBy(place, "sold", price).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "band", F.floor(F.col(price) / BAND))
+    until = F.sequence("sold", F.least(F.col("sold") + months - 1, F.lit(last).cast("int")))
+    bands = counts.groupBy(place, "sold", "band").agg(F.sum("n").alias("n")).select(
+        place, "band", "n", F.explode(until).alias("month")).groupBy(place, "month", "band").agg(F.sum("n").alias("n"))
+    window = Window.partitionBy(place, "month")
+    upto = lambda order: F.sum("n").over(window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    holding = bands.withColumn("sales", F.sum("n").over(window)).withColumn("before", upto("band") - F.col("n")).withColumn(
+        "rank", F.ceil(F.col("sales") / 2) - F.col("before")).where("rank between 1 and n").select(place, "band", "month", "sales", "rank")
+    near = counts.join(holding, [place, "band"]).where(F.col("month").between(F.col("sold"), F.col("sold") + months - 1))
+    prices = near.groupBy(place, "month", "sales", "rank", price).agg(F.sum("n").alias("n")).withColumn("upto", upto(price))
+    return prices.where("rank between upto - n + 1 and upto").select(place, "month", "sales", F.col(price).cast("int").alias("median_price"))
+
+
 def rolling_medians(sales: DataFrame, months: int = 12) -> DataFrame:
     """Sales and lower median price per neighborhood over ``months`` months, for every month, with the change in a year.
 
@@ -72,12 +95,9 @@ def rolling_medians(sales: DataFrame, months: int = 12) -> DataFrame:
     last = sold.agg(F.max("sold")).first()[0]
     calendar = sold.groupBy(place).agg(F.min("sold").alias("first")).select(
         place, F.explode(F.sequence("first", F.lit(last).cast("int"))).alias("month"))
-    windows = sold.select(place, recipe.LABEL, F.explode(
-        F.sequence("sold", F.least(F.col("sold") + months - 1, F.lit(last).cast("int")))).alias("month"))
-    medians = lower_medians(windows, [recipe.LABEL], by=[place, "month"]).select(
-        place, "month", F.col("n").alias("sales"), F.col("value").cast("int").alias("median_price"))
     year = Window.partitionBy(place).orderBy("month")
-    rows = calendar.join(medians, [place, "month"], "left").withColumn("earlier", F.lag("median_price", 12).over(year))
+    rows = calendar.join(window_medians(sold, last, months), [place, "month"], "left").withColumn(
+        "earlier", F.lag("median_price", 12).over(year))
     return rows.select(
         place, F.floor(F.col("month") / 12).cast("int").alias("yr_sold"), (F.col("month") % 12 + 1).cast("int").alias("mo_sold"),
         F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"), "median_price",

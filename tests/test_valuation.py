@@ -253,3 +253,17 @@ def test_rows_of_one_year_stay_in_many_tasks(spark, tiny):
     finally:
         spark.conf.set(setting, before)
     assert len(found) == 4 and sum(r["count"] for r in found) == rows.count()
+
+
+def test_window_medians_match_sorting(spark):
+    # Prices at the borders of bands, one price many times over, a missing one, and months without sales.
+    draw = random.Random(5)
+    edges = [market.BAND * i + d for i in (0, 1, 2, 40) for d in (-1, 0, 1)]
+    rows = [(p, draw.choice([1, 2, 3, 9, 20]), draw.choice([*edges, None, 7, 7, 7, 7])) for p in "ab" for _ in range(300)]
+    found = market.window_medians(spark.createDataFrame(rows, "neighborhood string, sold int, sale_price int"), 22, 12)
+    wanted = {}
+    for place, month in itertools.product("ab", range(1, 23)):
+        prices = sorted(y for p, sold, y in rows if p == place and y is not None and 0 <= month - sold < 12)
+        if prices:
+            wanted[place, month] = (len(prices), prices[(len(prices) - 1) // 2])
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == wanted
