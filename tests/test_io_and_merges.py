@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelcast.operators.upsert import merge_latest, read_merged
-from parcelcast.plans import refresh
+from parcelcast.plans import refresh, sales
 from parcelcast.sources.csv import read_csv, write_csv
 from parcelcast.sources.specs import read_sources, write_sinks
 
@@ -205,3 +205,12 @@ def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch_dir):
         assert df.where("v = concat('text, ', k)").count() == df.count() == 50_000
     finally:
         spark.conf.set(setting, before)
+
+
+def test_same_rows_counts_copies_and_sees_small_differences(spark):
+    at = lambda micros: dt.datetime(2024, 1, 1, 0, 0, 0, micros, UTC)
+    table = lambda *rows: spark.createDataFrame(rows, "k bigint, t timestamp, x double, s string")
+    rows = [(1, at(1), 0.5, "a"), (1, at(1), 0.5, "a"), (2, None, None, ""), (3, at(2), 1.0, None)]
+    assert refresh.same_rows(table(*rows), table(*rows[::-1]))
+    for other in (rows[1:], [*rows[1:], rows[2]], [(1, at(2), 0.5, "a"), *rows[1:]], [*rows[:3], (3, at(2), 1.0, "")]):
+        assert not refresh.same_rows(table(*rows), table(*other))
