@@ -8,6 +8,8 @@ merged, and a merge that was stopped adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def merge_latest(path: str, batch: DataFrame, key: str, order: str, keep: Column
     latest_per_key(batch.withColumn(KEPT, kept), key, order).write.mode("append").parquet(path)
 
 
-def read_merged(spark: SparkSession, path: str, key: str, order: str) -> DataFrame:
-    """The latest row of every key, without the keys whose latest row is not kept."""
-    return latest_per_key(read_stored(spark, path), key, order).where(F.col(KEPT)).drop(KEPT)
+def read_merged(spark: SparkSession, path: str, key: str, order: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest row of every key, without the keys whose latest row is not kept.
+
+    With ``columns`` only those are read and shuffled.
+    """
+    stored = read_stored(spark, path)
+    if columns is not None:
+        stored = stored.select(*dict.fromkeys([key, order, *columns, KEPT]))
+    latest = latest_per_key(stored, key, order).where(F.col(KEPT)).drop(KEPT)
+    return latest if columns is None else latest.select(*columns)

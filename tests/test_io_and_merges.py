@@ -214,3 +214,12 @@ def test_same_rows_counts_copies_and_sees_small_differences(spark):
     assert refresh.same_rows(table(*rows), table(*rows[::-1]))
     for other in (rows[1:], [*rows[1:], rows[2]], [(1, at(2), 0.5, "a"), *rows[1:]], [*rows[:3], (3, at(2), 1.0, "")]):
         assert not refresh.same_rows(table(*rows), table(*other))
+
+
+def test_merged_table_reads_wanted_columns_only(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "t")
+    for rows in ([(1, 1, 10, True), (2, 1, 20, True)], [(1, 2, 11, True), (2, 2, 21, False)]):
+        merge_latest(target, _batch(spark, rows), "k", "t", keep=F.col("ok"))
+    found = read_merged(spark, target, "k", "t", ["price"])
+    assert [tuple(r) for r in found.collect()] == [(11,)]
+    assert "ok:boolean" not in found._jdf.queryExecution().executedPlan().toString()
