@@ -223,3 +223,14 @@ def test_merged_table_reads_wanted_columns_only(spark, scratch_dir):
     found = read_merged(spark, target, "k", "t", ["price"])
     assert [tuple(r) for r in found.collect()] == [(11,)]
     assert "ok:boolean" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_is_written_without_sorting(spark, tiny, scratch_dir, monkeypatch):
+    # A task that may keep more files open than it has folders doesn't sort its rows.
+    setting, tagged, seen = "spark.sql.maxConcurrentOutputFileWriters", sales.quarantine, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(sales, "quarantine", lambda df: seen.append(int(spark.conf.get(setting))) or tagged(df))
+    raw = spark.read.parquet(f"{tiny}/house_sales.parquet")
+    paths = sales.quarantine_job(raw, os.path.join(scratch_dir, "q"))
+    assert seen[0] > len(paths) and spark.conf.get(setting) == before
+    assert sum(spark.read.parquet(p).count() for p in paths) == raw.count()
