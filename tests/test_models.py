@@ -201,3 +201,15 @@ def test_fixed_seed_repeats_tree_results(spark, tiny):
     first = training.train_evaluate_random_forest(spark, tiny).collect()[0]["rmse"]
     second = training.train_evaluate_random_forest(spark, tiny).collect()[0]["rmse"]
     assert first == second
+
+
+def test_large_model_tables_are_dealt_to_more_tasks(spark, tiny, monkeypatch):
+    cleaned = training.cleaned_sales(spark, tiny)
+    most = cleaned.count() // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(training, "ROWS_PER_TASK", most)
+    mt = training.model_table(cleaned, recipe.FEATURE_SET_ONE)
+    try:
+        sizes = [r["count"] for r in mt.table.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == cleaned.count() and max(sizes) <= 1.2 * most
+    finally:
+        mt.release()
