@@ -39,20 +39,26 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, count: int = 5, mont
     first, last = (0, -1) if span[0] is None else (span[0] - months, span[1] - 1)
     oldest = Window.partitionBy(*point).orderBy("sale_id")
     chosen = sales.where(F.col("month").between(first, last)).withColumn("rank", F.row_number().over(oldest)).where(F.col("rank") <= count)
-    # A sale counts for each of the months that follow it and in which its group has listings.
-    offered = chosen.select(
-        *group, "gr_liv_area", F.struct("gr_liv_area", (-F.col("month")).alias("age"), "sale_id", "sale_price").alias("sale"),
-        F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month"),
-    ).join(asked.select(*group, "month").distinct(), [*group, "month"], "left_semi")
-    by_area = offered.groupBy(*point).agg(F.slice(F.array_sort(F.collect_list("sale")), 1, count).alias("sales"))
-    # Sales of the nearest areas: ``count`` areas up to each one and as many above it hold all that can be taken.
-    areas = Window.partitionBy(*group, "month").orderBy("gr_liv_area").rowsBetween(1 - count, count)
-    by_area = by_area.withColumn("near", F.flatten(F.collect_list("sales").over(areas))).drop("sales")
+    # A sale counts for each of the months that follow it and in which its group has listings. Those months meet the sales
+    # of an area all at once, latest first, so that no sale is copied for every month.
+    sold = F.array_sort(F.collect_list(F.struct((-F.col("month")).alias("age"), "sale_id", "sale_price", "gr_liv_area")))
+    known = lambda m: F.filter("sold", lambda s: (-s["age"] >= m - months) & (-s["age"] < m))
+    offers = F.transform("months", lambda m: F.struct(m.alias("month"), F.slice(known(m), 1, count).alias("sales")))
+    by_area = chosen.groupBy(*group, "gr_liv_area").agg(sold.alias("sold")).join(
+        asked.groupBy(*group).agg(F.collect_set("month").alias("months")), group).select(
+        *group, "gr_liv_area", F.explode(offers).alias("offer")).select(*point[:2], "offer.month", "gr_liv_area", "offer.sales").where(F.size("sales") > 0)
+    # The nearest ``count`` sales up to each area and as many above it hold all that can be taken.
+    areas = Window.partitionBy(*group, "month").orderBy("gr_liv_area")
+    up_to = F.reverse(F.collect_list("sales").over(areas.rowsBetween(1 - count, 0)))
+    beyond = F.collect_list("sales").over(areas.rowsBetween(1, count))
+    near = F.concat(*[F.slice(F.flatten(side), 1, count) for side in (up_to, beyond)])
+    by_area = by_area.withColumn("near", near).drop("sales")
     mixed = by_area.withColumn("is_asked", F.lit(False)).unionByName(
         asked.select(*point, F.lit(None).cast(by_area.schema["near"].dataType).alias("near"), F.lit(True).alias("is_asked")))
     line = Window.partitionBy(*group, "month").orderBy("gr_liv_area", "is_asked")
     below = F.last("near", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    above = F.first("near", ignorenulls=True).over(line.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Below the smallest area sold, the first sales of all are the nearest. A frame that began at each row would be read anew for each.
+    above = F.first("near", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     found = mixed.withColumn("near", F.coalesce(below, above)).where("is_asked and near is not null")
     ranked = F.transform("near", lambda s: F.struct(
         F.abs(s["gr_liv_area"] - F.col("gr_liv_area")).alias("apart"), s["age"].alias("age"), s["sale_id"].alias("sale_id"),
@@ -74,7 +80,8 @@ def comparable_sales_estimate(spark: SparkSession, tables_dir: str, wanted: Colu
         listings = listings.where(wanted)
     inputs = [recipe.NEIGHBORHOOD, "overall_qual", "gr_liv_area"]
     sales = current_sales(spark, tables_dir, [*inputs, "yr_sold", "mo_sold", recipe.LABEL])
-    mapping = label_mapping([listings, sales], recipe.NEIGHBORHOOD, PLACE)
+    # Labels of all versions: the current ones alone would have to be found a second time.
+    mapping = label_mapping([listings, read_table(spark, tables_dir, "house_sales")], recipe.NEIGHBORHOOD, PLACE)
     listed = utc_date("listed_at")
     asked = listings.select("listing_id", *inputs, month_number(F.year(listed), F.month(listed)).alias("month"))
     sold = sales.select(recipe.KEY, recipe.LABEL, *inputs, month_number(F.col("yr_sold"), F.col("mo_sold")).alias("month"))

@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from parcelcast.operators.labels import with_canonical
 from parcelcast.operators.least_squares import errors, predicted, product_sums, solve, without_inputs
 from parcelcast.operators.shuffled import with_random_partner
 from parcelcast.plans import backtest, market, models, service, training, valuation
@@ -267,3 +268,27 @@ def test_window_medians_match_sorting(spark):
         if prices:
             wanted[place, month] = (len(prices), prices[(len(prices) - 1) // 2])
     assert {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == wanted
+
+
+def test_comparables_below_and_between_all_areas_read_each_line_once(spark):
+    """Sales and listings made up for this test: listings lie below, between and above the areas sold, with ties."""
+    draw = random.Random(3)
+    sold = [(i, "a", 5, draw.randrange(100, 130, 3), draw.randrange(10, 40), draw.randrange(50, 90)) for i in range(120)]
+    asked = [(i, "a", 5, area, month) for i, (area, month) in enumerate(itertools.product((1, 90, 100, 111, 112, 128, 500), (12, 30, 41)))]
+    sales = spark.createDataFrame(sold, "sale_id long, canonical string, overall_qual int, gr_liv_area int, month int, sale_price int")
+    listings = spark.createDataFrame(asked, "listing_id long, canonical string, overall_qual int, gr_liv_area int, month int")
+    result = valuation.comparable_sales(listings, sales)
+    # A frame from each row to the end of its group is read anew for every row.
+    assert "currentrow$(), unboundedfollowing$()" not in result._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["listing_id"]: r["comparables"] for r in result.collect()}
+    for key, _, _, area, month in asked:
+        near = sorted((abs(s[3] - area), -s[4], s[0]) for s in sold if 1 <= month - s[4] <= 24)
+        assert found[key] == [s[2] for s in near[:5]]
+
+
+def test_labels_are_cleaned_after_repeated_ones_are_dropped(spark):
+    rows = spark.createDataFrame([("A ",), ("a",), (None,)], "label string")
+    joined = with_canonical(rows, "label", "canonical").join(spark.createDataFrame([("a",)], "canonical string"), "canonical")
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "EvalPython" in plan and "EvalPython" not in plan[plan.index("Aggregate"):]
+    assert joined.count() == 2
